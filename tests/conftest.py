@@ -57,7 +57,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _cell(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
