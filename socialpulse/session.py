@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "socialpulse",
@@ -47,3 +47,15 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/socialpulse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder, cutting its lineage.
+
+    Used where one intermediate result feeds several jobs: a lost executor
+    then costs a re-read of the checkpoint, not a recomputation from events.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/socialpulse-rdd")
+    return df.checkpoint(eager=True)
