@@ -193,9 +193,14 @@ def alert_messages(judged_verdicts: DataFrame) -> DataFrame:
         F.lit("alert").alias("kind"), "ts", "metric", alert_text().alias("text"))
 
 
-def verdicts_of_replay(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every replayed bucket as a verdict row, with its change from the bucket before."""
-    judged = rolling.with_previous(replay_judged(feed, messages))
+def with_change(judged: DataFrame) -> DataFrame:
+    """Judged rows as verdict rows, each with its change from the bucket before."""
+    judged = rolling.with_previous(judged)
     change = relative_drop(F.col("value"), F.col("prev_value"))
     return judged.select("metric", "ts", "value", "low", "up", "is_alert", "prev_value",
                          change.alias("change"), change_label(change).alias("label"))
+
+
+def verdicts_of_replay(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every replayed bucket as a verdict row, with its change from the bucket before."""
+    return with_change(replay_judged(feed, messages))

@@ -11,8 +11,12 @@ _WINDOW = ("time >= TIMESTAMP '2022-03-28 00:00:00' "
            "AND time < TIMESTAMP '2022-03-29 00:00:00'")
 
 
-def series_ctes(where: str = _WINDOW) -> str:
-    """CTEs fb (feed buckets), mb (messenger buckets), al (aligned) and series (long rows)."""
+def series_ctes(where: str = _WINDOW, feed_rows: str = "feed_actions",
+                message_rows: str = "message_actions") -> str:
+    """CTEs fb (feed buckets), mb (messenger buckets), al (aligned) and series (long rows).
+
+    ``feed_rows`` and ``message_rows`` name the relations holding the raw event rows.
+    """
     feed = ["users_feed", "views", "likes", "ctr"]
     msg = ["users_messenger", "messages"]
     parts = [f"SELECT '{m}' AS metric, ts, CAST({m} AS DOUBLE) AS value, "
@@ -29,11 +33,11 @@ fb AS (
          CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
               ELSE CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE)
                    / count(*) FILTER (WHERE action = 'view') END AS ctr
-  FROM feed_actions WHERE {where} GROUP BY 1),
+  FROM {feed_rows} WHERE {where} GROUP BY 1),
 mb AS (
   SELECT time_bucket(INTERVAL '15 minutes', time) AS ts,
          count(DISTINCT user_id) AS users_messenger, count(*) AS messages
-  FROM message_actions WHERE {where} GROUP BY 1),
+  FROM {message_rows} WHERE {where} GROUP BY 1),
 al AS (
   SELECT fb.*, mb.ts AS matched_ts, mb.users_messenger, mb.messages
   FROM fb ASOF LEFT JOIN mb ON fb.ts >= mb.ts),
@@ -165,28 +169,25 @@ def alert_text_sql(metric: str = "metric", ts: str = "ts", value: str = "value",
             f"|| ' from the previous bucket'")
 
 
-def outbox_append_sql(candidates_cte: str) -> str:
-    """alert_history plus the candidates whose (kind, ts, metric) is new, first text per key."""
+def outbox_append_sql(candidates_cte: str, outbox: str = "alert_history") -> str:
+    """``outbox`` plus the candidates whose (kind, ts, metric) is new, least text per key."""
     return f"""
 cand AS ({candidates_cte}),
 uniq AS (SELECT kind, ts, metric, min(text) AS text FROM cand GROUP BY kind, ts, metric),
 fresh AS (SELECT u.* FROM uniq u WHERE NOT EXISTS (
-  SELECT 1 FROM alert_history h WHERE h.kind IS NOT DISTINCT FROM u.kind
+  SELECT 1 FROM {outbox} h WHERE h.kind IS NOT DISTINCT FROM u.kind
     AND h.ts IS NOT DISTINCT FROM u.ts AND h.metric IS NOT DISTINCT FROM u.metric))
-SELECT kind, ts, metric, text FROM alert_history
+SELECT kind, ts, metric, text FROM {outbox}
 UNION ALL SELECT kind, ts, metric, text FROM fresh"""
 
 
-ALERT_RUN_SQL = "WITH " + series_ctes() + "," + judged_ctes(True) + """,
-p AS (SELECT *, lag(value) OVER (PARTITION BY metric ORDER BY ts) AS prev_value,
-             row_number() OVER (PARTITION BY metric ORDER BY ts DESC) AS rn
+def verdict_ctes(centered: bool = True, latest_only: bool = True) -> str:
+    """CTE ``v`` over ``judged``: verdict rows with prev_value, change and label."""
+    latest = ",\n             row_number() OVER (PARTITION BY metric ORDER BY ts DESC) AS rn" \
+        if latest_only else ""
+    where = "WHERE rn = 1" if latest_only else ""
+    return f"""
+p AS (SELECT *, lag(value) OVER (PARTITION BY metric ORDER BY ts) AS prev_value{latest}
       FROM judged),
-c AS (SELECT *, """ + _CHANGE + """ AS change FROM p WHERE rn = 1),
-v AS (SELECT *, """ + _label("change") + """ AS label FROM c),""" + outbox_append_sql(
-    "SELECT 'alert' AS kind, ts, metric, " + alert_text_sql() + " AS text FROM v WHERE is_alert")
-
-OUTBOX_PUBLISH_ONCE_SQL = "WITH " + series_ctes("TRUE") + "," + judged_ctes(False) + """,
-p AS (SELECT *, lag(value) OVER (PARTITION BY metric ORDER BY ts) AS prev_value FROM judged),
-c AS (SELECT *, """ + _CHANGE + """ AS change FROM p),
-v AS (SELECT *, """ + _label("change") + """ AS label FROM c),""" + outbox_append_sql(
-    "SELECT 'alert' AS kind, ts, metric, " + alert_text_sql() + " AS text FROM v WHERE is_alert")
+c AS (SELECT *, {_CHANGE} AS change FROM p {where}),
+v AS (SELECT *, {_label("change")} AS label FROM c)"""

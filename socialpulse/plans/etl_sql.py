@@ -1,8 +1,6 @@
 """Reference SQL (DuckDB dialect) for the ETL jobs at their default parameters.
 
-The reported day is 2022-03-28 (the day before the default as_of).  Sink
-queries state the table after the run: the summary table starts as
-summary_history.
+The reported day is 2022-03-28 (the day before the default as_of).
 """
 
 AGE_BAND_SQL = ("CASE WHEN age < 18 THEN '0 - 18' WHEN age < 24 THEN '19-24' "
@@ -31,7 +29,8 @@ def _message_activity(day_filter: str) -> str:
     USING (event_date, user_id)"""
 
 
-def _summary(day_filter: str) -> str:
+def summary_sql(day_filter: str) -> str:
+    """Summary rows of the days matching ``day_filter`` (a condition on feed and message rows)."""
     return f"""
     SELECT fa.event_date, CAST(fa.gender AS BIGINT) AS gender, fa.age, fa.os,
            CAST(coalesce(sum(views), 0) AS BIGINT) AS views,
@@ -62,7 +61,7 @@ SELECT user_id, CAST(messages_sent AS BIGINT) AS messages_sent,
 FROM ({_message_activity(_D)})
 """
 
-DEMOGRAPHIC_SUMMARY_SQL = _summary(_D)
+DEMOGRAPHIC_SUMMARY_SQL = summary_sql(_D)
 
 DEMOGRAPHIC_SUMMARY_AS_WRITTEN_SQL = f"""
 WITH d AS (SELECT * FROM message_actions WHERE {_D}),
@@ -96,26 +95,6 @@ SELECT event_date, CAST(count(*) AS BIGINT) AS rows, CAST(sum(views) AS BIGINT)
 FROM summary_history GROUP BY 1
 """
 
-DAILY_SUMMARY_LOAD_SQL = f"""
-SELECT * FROM summary_history
-UNION ALL
-SELECT * FROM ({_summary(_D)})
-WHERE NOT EXISTS (SELECT 1 FROM summary_history WHERE event_date = DATE '2022-03-28')
-"""
-
-SUMMARY_BACKFILL_SQL = f"""
-SELECT * FROM summary_history
-UNION ALL
-SELECT * FROM ({_summary("TRUE")})
-WHERE event_date NOT IN (SELECT DISTINCT event_date FROM summary_history)
-"""
-
-SUMMARY_REPAIR_OVERWRITE_SQL = f"""
-SELECT * FROM summary_history WHERE event_date <> DATE '2022-02-26'
-UNION ALL
-SELECT * FROM ({_summary("CAST(time AS DATE) = DATE '2022-02-26'")})
-"""
-
 _FEED_COLS = ("user_id, post_id, action, time AS ts, gender, age, country, city, os, "
               "source, exp_group")
 _MSG_COLS = ("user_id, reciever_id AS receiver_id, time AS ts, source, exp_group, gender, "

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from socialpulse import params
 from socialpulse.functions.expressions import ntz
 from socialpulse.plans import alerts, reports
+from socialpulse.session import job_folder
 from socialpulse.sources import outbox, tables
 
 TOP_POSTS_CSV = T.StructType([
@@ -90,9 +91,13 @@ def top_posts_csv(spark: SparkSession, feed: DataFrame, folder: str,
     return spark.read.schema(TOP_POSTS_CSV).option("header", True).csv(folder).orderBy("rank")
 
 
-def top_posts_csv_export(spark: SparkSession, data_dir: str, folder: str,
+def top_posts_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None,
                          as_of: dt.datetime = params.DEFAULT_AS_OF, k: int = 100) -> DataFrame:
-    """The report attachment: the week's top posts as a CSV file with a header."""
+    """The report attachment: the week's top posts as a CSV file with a header.
+
+    ``folder`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    folder = folder or job_folder(spark, "top_posts_csv")
     return top_posts_csv(spark, tables.feed_actions(spark, data_dir), folder, as_of, k)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialpulse.session import job_folder
 from socialpulse.sources import tables
 
 FEED_ACTIONS_VALUES = ("view", "like")
@@ -60,14 +61,23 @@ def _ingest(spark: SparkSession, raw: DataFrame, typed: DataFrame, checks, colum
     return spark.read.parquet(typed_path).select(*columns)
 
 
-def ingest_feed_actions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Validate and rename raw feed rows, write them by event date, return the written rows."""
+def ingest_feed_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and rename raw feed rows, write them by event date, return the written rows.
+
+    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or job_folder(spark, "ingest_feed_actions")
     raw = tables.read_raw(spark, data_dir, "feed_actions")
     return _ingest(spark, raw, tables.typed_feed(raw), feed_checks, tables.FEED_COLUMNS, out_dir)
 
 
-def ingest_message_actions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Validate and rename raw message rows, write them by event date, return the written rows."""
+def ingest_message_actions(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Validate and rename raw message rows, write them by event date, return the written rows.
+
+    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or job_folder(spark, "ingest_message_actions")
     raw = tables.read_raw(spark, data_dir, "message_actions")
     return _ingest(spark, raw, tables.typed_messages(raw), message_checks,
                    tables.MESSAGE_COLUMNS, out_dir)

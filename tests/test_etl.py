@@ -13,6 +13,17 @@ from socialpulse.sources import summary_table, tables
 from tests.conftest import assert_same_rows, duck
 
 D = dt.date(2024, 1, 30)
+_DAY = "CAST(time AS DATE) = DATE '2022-03-28'"
+# The summary table after each load, starting from summary_history.
+LOADED_ONCE = f"""
+SELECT * FROM summary_history UNION ALL SELECT * FROM ({etl_sql.summary_sql(_DAY)})
+WHERE NOT EXISTS (SELECT 1 FROM summary_history WHERE event_date = DATE '2022-03-28')"""
+BACKFILLED = f"""
+SELECT * FROM summary_history UNION ALL SELECT * FROM ({etl_sql.summary_sql("TRUE")})
+WHERE event_date NOT IN (SELECT DISTINCT event_date FROM summary_history)"""
+REPAIRED = f"""
+SELECT * FROM summary_history WHERE event_date <> DATE '2022-02-26' UNION ALL
+SELECT * FROM ({etl_sql.summary_sql("CAST(time AS DATE) = DATE '2022-02-26'")})"""
 
 
 def test_user_feed_activity_matches_sql(spark, sf001):
@@ -120,11 +131,11 @@ def summary_path(spark, sf001, tmp_path):
 
 def test_daily_load_appends_once(spark, sf001, summary_path):
     first = etl.load_day(spark, sf001, summary_path)
-    assert_same_rows(first, duck(sf001, etl_sql.DAILY_SUMMARY_LOAD_SQL))
+    assert_same_rows(first, duck(sf001, LOADED_ONCE))
     n = first.count()
     assert etl.load_day(spark, sf001, summary_path).count() == n
     partial = etl.load_day(spark, sf001, summary_path, day=dt.date(2022, 2, 26))
-    assert_same_rows(partial, duck(sf001, etl_sql.DAILY_SUMMARY_LOAD_SQL))
+    assert_same_rows(partial, duck(sf001, LOADED_ONCE))
 
 
 def test_daily_load_creates_missing_table(spark, sf001, tmp_path):
@@ -135,16 +146,16 @@ def test_daily_load_creates_missing_table(spark, sf001, tmp_path):
 
 def test_backfill_loads_missing_days_once(spark, sf001, summary_path):
     out = etl.backfill(spark, sf001, summary_path)
-    assert_same_rows(out, duck(sf001, etl_sql.SUMMARY_BACKFILL_SQL))
+    assert_same_rows(out, duck(sf001, BACKFILLED))
     again = etl.backfill(spark, sf001, summary_path)
-    assert_same_rows(again, duck(sf001, etl_sql.SUMMARY_BACKFILL_SQL))
+    assert_same_rows(again, duck(sf001, BACKFILLED))
 
 
 def test_repair_replaces_days(spark, sf001, summary_path):
     out = etl.repair(spark, sf001, summary_path, [dt.date(2022, 2, 26)])
-    assert_same_rows(out, duck(sf001, etl_sql.SUMMARY_REPAIR_OVERWRITE_SQL))
+    assert_same_rows(out, duck(sf001, REPAIRED))
     again = etl.repair(spark, sf001, summary_path, [dt.date(2022, 2, 26)])
-    assert_same_rows(again, duck(sf001, etl_sql.SUMMARY_REPAIR_OVERWRITE_SQL))
+    assert_same_rows(again, duck(sf001, REPAIRED))
     # No events exist on 2022-02-19, so repairing it leaves that day empty.
     emptied = etl.repair(spark, sf001, summary_path, [dt.date(2022, 2, 19)])
     assert emptied.where(F.col("event_date") == dt.date(2022, 2, 19)).count() == 0

@@ -12,6 +12,17 @@ from socialpulse.plans import alerts_sql, publishing, reports
 from socialpulse.sources import outbox, tables
 from tests.conftest import assert_same_rows, duck
 
+_ALERT_ROWS = ("SELECT 'alert' AS kind, ts, metric, " + alerts_sql.alert_text_sql()
+               + " AS text FROM v WHERE is_alert")
+# alert_history after publishing the latest alerts of the default window.
+AFTER_ALERT_RUN = ("WITH " + alerts_sql.series_ctes() + "," + alerts_sql.judged_ctes(True) + ","
+                   + alerts_sql.verdict_ctes(True, latest_only=True) + ","
+                   + alerts_sql.outbox_append_sql(_ALERT_ROWS))
+# alert_history after publishing every alert of the replayed history.
+AFTER_REPLAY = ("WITH " + alerts_sql.series_ctes("TRUE") + "," + alerts_sql.judged_ctes(False) + ","
+                + alerts_sql.verdict_ctes(False, latest_only=False) + ","
+                + alerts_sql.outbox_append_sql(_ALERT_ROWS))
+
 
 @pytest.fixture()
 def outbox_path(spark, sf001, tmp_path):
@@ -45,12 +56,12 @@ def test_publish_once_is_idempotent(spark, sf001, outbox_path):
 def test_publish_replayed_alerts_matches_sql(spark, sf001, outbox_path):
     out = publishing.publish_once(spark, outbox_path,
                                   publishing.replay_alert_messages(spark, sf001))
-    assert_same_rows(out, duck(sf001, alerts_sql.OUTBOX_PUBLISH_ONCE_SQL))
+    assert_same_rows(out, duck(sf001, AFTER_REPLAY))
 
 
 def test_alert_run_matches_sql_and_reruns_clean(spark, sf001, outbox_path, tmp_path):
     out = publishing.alert_run(spark, sf001, outbox_path, str(tmp_path / "charts"))
-    assert_same_rows(out, duck(sf001, alerts_sql.ALERT_RUN_SQL))
+    assert_same_rows(out, duck(sf001, AFTER_ALERT_RUN))
     again = publishing.alert_run(spark, sf001, outbox_path, str(tmp_path / "charts"))
     assert again.count() == out.count()
 
