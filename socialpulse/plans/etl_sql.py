@@ -131,3 +131,7 @@ SELECT source, os, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
 FROM feed_actions WHERE time >= TIMESTAMP '2022-03-01 00:00:00'
 GROUP BY source, os
 """
+
+SCAN_FEED_SQL = f"SELECT {_FEED_COLS} FROM feed_actions"
+
+SCAN_MESSAGES_SQL = f"SELECT {_MSG_COLS} FROM message_actions"
