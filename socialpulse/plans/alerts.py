@@ -66,12 +66,12 @@ def aligned_series(feed_b: DataFrame, message_b: DataFrame) -> DataFrame:
     feed bucket; matched_ts is that bucket, null on feed rows.
     """
     wide = asof_join(feed_b.select("ts", *FEED_METRICS), message_b, on="ts")
-    feed_part = (wide.select("ts", *[F.col(m).cast("double") for m in FEED_METRICS])
-                 .unpivot("ts", list(FEED_METRICS), "metric", "value")
-                 .withColumn("matched_ts", F.lit(None).cast("timestamp_ntz")))
-    msg_part = (wide.select("ts", "matched_ts", *[F.col(m).cast("double") for m in MESSAGE_METRICS])
-                .unpivot(["ts", "matched_ts"], list(MESSAGE_METRICS), "metric", "value"))
-    return feed_part.unionByName(msg_part).select("metric", "ts", "value", "matched_ts")
+    metrics = list(FEED_METRICS + MESSAGE_METRICS)
+    # One unpivot of all six metrics, so the feed buckets are computed once.
+    long = (wide.select("ts", "matched_ts", *[F.col(m).cast("double") for m in metrics])
+            .unpivot(["ts", "matched_ts"], metrics, "metric", "value"))
+    matched = F.when(F.col("metric").isin(*MESSAGE_METRICS), F.col("matched_ts"))
+    return long.select("metric", "ts", "value", matched.alias("matched_ts"))
 
 
 def series_for(spark: SparkSession, data_dir: str,
@@ -83,13 +83,22 @@ def series_for(spark: SparkSession, data_dir: str,
 
 
 def judge(series: DataFrame, centered: bool = True) -> DataFrame:
-    """Bands and verdict per (metric, ts): sigma for counts, IQR for the rest."""
-    sigma = rolling.sigma_bands(series.where(F.col("metric").isin(*params.SIGMA_METRICS)),
-                                params.SIGMA_A, params.SIGMA_N, centered)
-    iqr = rolling.iqr_bands(series.where(F.col("metric").isin(*params.IQR_METRICS)),
-                            params.IQR_A, params.IQR_N, centered)
-    return (sigma.unionByName(iqr)
-            .select("metric", "ts", "value", "low", "up", F.col("is_outside").alias("is_alert")))
+    """Bands and verdict per (metric, ts): sigma for counts, IQR for the rest.
+
+    Both bands are computed in one pass of windows partitioned by metric and
+    each metric keeps its own, so the series (and the event scan under it) is
+    computed once rather than once per band type.
+    """
+    sigma = (rolling.sigma_bands(series, params.SIGMA_A, params.SIGMA_N, centered)
+             .withColumnsRenamed({"low": "_s_low", "up": "_s_up", "is_outside": "_s_out"}))
+    both = rolling.iqr_bands(sigma, params.IQR_A, params.IQR_N, centered)
+    use_sigma = F.col("metric").isin(*params.SIGMA_METRICS)
+    return (both.where(use_sigma | F.col("metric").isin(*params.IQR_METRICS))
+            .select("metric", "ts", "value",
+                    F.when(use_sigma, F.col("_s_low")).otherwise(F.col("low")).alias("low"),
+                    F.when(use_sigma, F.col("_s_up")).otherwise(F.col("up")).alias("up"),
+                    F.when(use_sigma, F.col("_s_out")).otherwise(F.col("is_outside"))
+                    .alias("is_alert")))
 
 
 def verdicts(judged: DataFrame) -> DataFrame:
