@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialpulse.session import reliable
+
 DEFAULT_BLOCKS = 128
 
 
@@ -25,13 +27,18 @@ def _block_of(value: Column, cuts: Column) -> Column:
 
 def exclusive_running_sum(df: DataFrame, order: str, weight: Column | str,
                           by: Sequence[str] = (), out: str = "before",
-                          blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                          blocks: int = DEFAULT_BLOCKS, materialize: bool = True) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over rows of the same ``by`` group with smaller ``order``.
 
     ``order`` must be non-null and distinct within each group (one row per
-    value, as after a ``groupBy(by, value)``).
+    value, as after a ``groupBy(by, value)``).  The input is read three times
+    (cut points, block totals, block windows); with ``materialize`` it is
+    checkpointed first, so the scans under it run once.  Pass False when the
+    caller already materialized it.
     """
     by = list(by)
+    if materialize:
+        df = reliable(df)
     weight = F.col(weight) if isinstance(weight, str) else weight
     fractions = [i / blocks for i in range(1, blocks)]
     cuts = df.select(F.array_distinct(F.percentile_approx(order, fractions, 10000))).scalar()
@@ -50,6 +57,6 @@ def exclusive_running_sum(df: DataFrame, order: str, weight: Column | str,
 
 
 def dense_index(df: DataFrame, key: str, by: Sequence[str] = (), out: str = "idx",
-                blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                blocks: int = DEFAULT_BLOCKS, materialize: bool = True) -> DataFrame:
     """0-based position of ``key`` in ascending order within each ``by`` group (keys distinct)."""
-    return exclusive_running_sum(df, key, F.lit(1).cast("long"), by, out, blocks)
+    return exclusive_running_sum(df, key, F.lit(1).cast("long"), by, out, blocks, materialize)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.expressions import poisson1_weight, uniform32
 from socialpulse.operators.ranking import dense_index
+from socialpulse.session import reliable
 
 
 def poisson_bootstrap(units: DataFrame, replicates: int, seed: int,
@@ -49,8 +50,9 @@ def draw_with_replacement(spark: SparkSession, units: DataFrame, sides: Sequence
     index modulo m, and an equi-join on (group, index) fetches the unit.
     """
     arms = sorted({arm for _, arm in sides})
-    units = units.where(F.col(group).isin(arms))
-    indexed = dense_index(units, key, [group])
+    # Read for the index, its cut points and the sizes: materialized once.
+    units = reliable(units.where(F.col(group).isin(arms)))
+    indexed = dense_index(units, key, [group], materialize=False)
     # At most one row per side's group: its number of units.
     sizes = units.groupBy(group).agg(F.count("*").alias("_m"))
     total = n * replicates

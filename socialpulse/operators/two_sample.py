@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.stats import normal_two_sided_p, student_t_two_sided_p
 from socialpulse.operators.ranking import DEFAULT_BLOCKS, exclusive_running_sum
+from socialpulse.session import reliable
 
 WELCH_COLUMNS = ("n_control", "n_treatment", "n_dropped", "mean_control", "mean_treatment",
                  "t", "df", "p_value")
@@ -63,10 +64,12 @@ def mann_whitney(df: DataFrame, value: str, is_control: Column, by: Sequence[str
     """
     keep = df.where(is_control.isNotNull()).select(
         *by, F.col(value).cast("double").alias("_v"), is_control.alias("_c"))
-    per_value = keep.groupBy(*by, "_v").agg(F.count_if("_c").alias("_cc"),
-                                           F.count_if(~F.col("_c")).alias("_ct"))
+    # One row per (group, value), read several times below: materialized once.
+    per_value = reliable(keep.groupBy(*by, "_v").agg(F.count_if("_c").alias("_cc"),
+                                                    F.count_if(~F.col("_c")).alias("_ct")))
     ranked = exclusive_running_sum(per_value.where(F.col("_v").isNotNull()), "_v",
-                                   F.col("_cc") + F.col("_ct"), by, "_before", blocks)
+                                   F.col("_cc") + F.col("_ct"), by, "_before", blocks,
+                                   materialize=False)
     rows = ranked.unionByName(per_value.where(F.col("_v").isNull())
                               .withColumn("_before", F.lit(None).cast("long")))
     c = (F.col("_cc") + F.col("_ct")).cast("double")

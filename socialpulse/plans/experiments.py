@@ -262,8 +262,9 @@ def bootstrap_test(spark: SparkSession, data_dir: str, first: dt.date = params.A
                    treatment: int = params.AB_TREATMENT, replicates: int = 2000,
                    seed: int = params.DEFAULT_SEED) -> DataFrame:
     """Compare two arms through their Poisson bootstrap replicates."""
-    reps = resampling.poisson_bootstrap(
-        _units(spark, data_dir, first, last, (control, treatment)), replicates, seed)
+    # replicates x 2 rows, read by the test and twice by the interval: materialized once.
+    reps = reliable(resampling.poisson_bootstrap(
+        _units(spark, data_dir, first, last, (control, treatment)), replicates, seed))
     return compare_replicates(reps, control, treatment, replicates)
 
 
