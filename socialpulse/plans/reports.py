@@ -203,14 +203,24 @@ def feed_users_who_message(spark: SparkSession, data_dir: str,
 
 
 def service_metrics_by_day(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Feed and messenger KPIs side by side for every day with any row."""
-    feed_day = kpis_by_day(feed).select("day", F.col("dau").alias("dau_feed"),
-                                        "views", "likes")
-    msg_day = (messages.groupBy(F.to_date("ts").alias("day"))
-               .agg(F.count_distinct("user_id").alias("senders"),
-                    F.count("*").alias("messages")))
-    only_day = (feed.select(F.to_date("ts").alias("day"), "user_id").distinct()
-                .join(ever_senders(messages), "user_id", "left_anti")
+    """Feed and messenger KPIs side by side for every day with any row.
+
+    Both tables are first reduced to one row per (day, user); every column is
+    derived from those two aggregates, so each table is scanned and shuffled
+    once (the second use of an aggregate reuses its exchange).
+    """
+    feed_users = (feed.groupBy(F.to_date("ts").alias("day"), "user_id")
+                  .agg(count_action("view").alias("views"), count_action("like").alias("likes")))
+    msg_users = (messages.groupBy(F.to_date("ts").alias("day"), "user_id")
+                 .agg(F.count("*").alias("messages")))
+    feed_day = feed_users.groupBy("day").agg(
+        F.count("user_id").alias("dau_feed"), F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"))
+    msg_day = msg_users.groupBy("day").agg(
+        F.count("user_id").alias("senders"), F.sum("messages").alias("messages"))
+    senders = msg_users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    only_day = (feed_users.where(F.col("user_id").isNotNull()).select("day", "user_id")
+                .join(senders, "user_id", "left_anti")
                 .groupBy("day").agg(F.count("*").alias("feed_only")))
     joined = feed_day.join(msg_day, "day", "full").join(only_day, "day", "left")
     zero = F.lit(0).cast("long")
