@@ -32,8 +32,11 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="socialpulse-ckpt-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        # The core setting cannot change on a running session; the context's
+        # checkpoint folder is the fallback the jobs read.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="socialpulse-ckpt-"))
     yield session
 
 
