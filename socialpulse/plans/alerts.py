@@ -109,6 +109,28 @@ def verdicts(judged: DataFrame) -> DataFrame:
                        change.alias("change"), change_label(change).alias("label"))
 
 
+def chart_series(judged: DataFrame, latest: DataFrame) -> DataFrame:
+    """Judged rows of every metric, flagged ``alerting`` when the metric's latest bucket alerts.
+
+    ``latest`` holds one verdict row per metric, so the join adds one flag to
+    each bucket row; both sides are bucket rows, bounded by the time span.
+    """
+    flags = latest.select("metric", F.col("is_alert").alias("alerting"))
+    return judged.join(flags, "metric").select("metric", "ts", "value", "low", "up", "is_alert",
+                                               "alerting")
+
+
+def alert_chart_series(spark: SparkSession, data_dir: str,
+                       as_of: dt.datetime = params.DEFAULT_AS_OF) -> DataFrame:
+    """The series behind each alert chart: value and band of every bucket of the alert window.
+
+    All six metrics are returned; ``alerting`` marks those whose latest bucket
+    alerts, the ones the alert job attaches a chart for.
+    """
+    judged = judge(series_for(spark, data_dir, as_of))
+    return chart_series(judged, verdicts(judged))
+
+
 def feed_metrics_15min(spark: SparkSession, data_dir: str,
                        as_of: dt.datetime = params.DEFAULT_AS_OF) -> DataFrame:
     """Four feed metrics for every closed 15-minute bucket since the start of yesterday."""

@@ -191,3 +191,9 @@ p AS (SELECT *, lag(value) OVER (PARTITION BY metric ORDER BY ts) AS prev_value{
       FROM judged),
 c AS (SELECT *, {_CHANGE} AS change FROM p {where}),
 v AS (SELECT *, {_label("change")} AS label FROM c)"""
+
+ALERT_CHART_SERIES_SQL = ("WITH " + series_ctes() + "," + judged_ctes(True) + ","
+                          + verdict_ctes(True, True) + """
+SELECT j.metric, j.ts, j.value, j.low, j.up, j.is_alert, v.is_alert AS alerting
+FROM judged j JOIN v ON j.metric = v.metric
+""")

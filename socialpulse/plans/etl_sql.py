@@ -135,3 +135,23 @@ GROUP BY source, os
 SCAN_FEED_SQL = f"SELECT {_FEED_COLS} FROM feed_actions"
 
 SCAN_MESSAGES_SQL = f"SELECT {_MSG_COLS} FROM message_actions"
+
+_FEED_REASON = ("concat_ws('; ', CASE WHEN user_id IS NULL THEN 'user_id is null' END, "
+                "CASE WHEN post_id IS NULL THEN 'post_id is null' END, "
+                "CASE WHEN time IS NULL THEN 'time is null' END, "
+                "CASE WHEN action IS NULL OR action NOT IN ('view', 'like') "
+                "THEN 'action is not ''view'' or ''like''' END)")
+_MESSAGE_REASON = ("concat_ws('; ', CASE WHEN user_id IS NULL THEN 'user_id is null' END, "
+                   "CASE WHEN reciever_id IS NULL THEN 'reciever_id is null' END, "
+                   "CASE WHEN time IS NULL THEN 'time is null' END)")
+
+INGEST_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT 'feed_actions' AS source, {_FEED_REASON} AS reason, user_id, post_id AS target_id,
+         action, time AS ts
+  FROM feed_actions
+  UNION ALL
+  SELECT 'message_actions', {_MESSAGE_REASON}, user_id, reciever_id, CAST(NULL AS VARCHAR), time
+  FROM message_actions)
+WHERE reason <> ''
+"""

@@ -55,7 +55,7 @@ def feed_daily_report(spark: SparkSession, data_dir: str, outbox_path: str, char
     kpis = kpis.persist()
     outbox.publish(spark, outbox_path, kpis.select(*_report_row(as_of, F.col("text"))))
     first, last = reports.week_before(as_of)
-    (reports.kpis_by_day(feed, first, last).coalesce(1)
+    (reports.kpis_long(reports.kpis_by_day(feed, first, last)).coalesce(1)
      .write.mode("overwrite").parquet(f"{chart_dir}/feed_kpis_week"))
     return kpis.select("day", "dau", "views", "likes", "ctr", "text")
 
@@ -127,8 +127,7 @@ def alert_run(spark: SparkSession, data_dir: str, outbox_path: str, chart_dir: s
     """
     judged = alerts.judge(alerts.series_for(spark, data_dir, as_of)).persist()
     latest = alerts.verdicts(judged).persist()
-    alerting = latest.where(F.col("is_alert")).select("metric")
-    (judged.join(alerting, "metric", "left_semi").coalesce(1)
+    (alerts.chart_series(judged, latest).where(F.col("alerting")).coalesce(1)
      .write.mode("overwrite").parquet(f"{chart_dir}/alert_bands"))
     return outbox.publish(spark, outbox_path, alerts.alert_messages(latest))
 

@@ -50,6 +50,22 @@ def week_before(as_of: dt.datetime) -> tuple[dt.date, dt.date]:
     return as_of.date() - 7 * DAY, as_of.date() - DAY
 
 
+KPI_METRICS = ("dau", "views", "likes", "ctr")
+
+
+def kpis_long(kpis: DataFrame) -> DataFrame:
+    """Daily KPI rows as long rows (day, metric, value), a null ctr kept as a null value."""
+    return (kpis.select("day", *[F.col(m).cast("double") for m in KPI_METRICS])
+            .unpivot("day", list(KPI_METRICS), "metric", "value"))
+
+
+def feed_report_chart_series(spark: SparkSession, data_dir: str,
+                             as_of: dt.datetime = params.DEFAULT_AS_OF) -> DataFrame:
+    """The seven-day feed KPI series behind the feed report's charts, one row per day and metric."""
+    first, last = week_before(as_of)
+    return kpis_long(kpis_by_day(tables.feed_actions(spark, data_dir), first, last))
+
+
 def feed_kpis_day(spark: SparkSession, data_dir: str,
                   as_of: dt.datetime = params.DEFAULT_AS_OF) -> DataFrame:
     """Yesterday's feed KPIs: active users, views, likes and like-through rate."""

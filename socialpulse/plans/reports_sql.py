@@ -137,3 +137,10 @@ SELECT d.day,
        CAST(coalesce(o.feed_only, 0) AS BIGINT) AS feed_only
 FROM d LEFT JOIN f USING (day) LEFT JOIN m USING (day) LEFT JOIN o USING (day)
 """
+
+FEED_REPORT_CHART_SERIES_SQL = "WITH w AS (" + FEED_KPIS_WEEK_SQL + """)
+SELECT day, 'dau' AS metric, CAST(dau AS DOUBLE) AS value FROM w
+UNION ALL SELECT day, 'views', CAST(views AS DOUBLE) FROM w
+UNION ALL SELECT day, 'likes', CAST(likes AS DOUBLE) FROM w
+UNION ALL SELECT day, 'ctr', ctr FROM w
+"""

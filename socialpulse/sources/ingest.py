@@ -83,6 +83,31 @@ def ingest_message_actions(spark: SparkSession, data_dir: str,
                    tables.MESSAGE_COLUMNS, out_dir)
 
 
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of both event tables that ingest sets aside, with the reason each failed.
+
+    Long rows (source, reason, user_id, target_id, action, ts): target_id is
+    the post of a feed row or the receiver of a message, action is null for
+    messages.  Computed from the raw tables without writing anything, so the
+    rule "written plus quarantined equals input" can be checked on its own.
+    """
+    feed = tables.typed_feed(tables.read_raw(spark, data_dir, "feed_actions"))
+    _, bad_feed = split_valid(feed, feed_checks(feed))
+    messages = tables.typed_messages(tables.read_raw(spark, data_dir, "message_actions"))
+    _, bad_messages = split_valid(messages, message_checks(messages))
+    return (bad_feed.select(F.lit("feed_actions").alias("source"), "reason", "user_id",
+                            F.col("post_id").alias("target_id"), "action", "ts")
+            .unionByName(bad_messages.select(
+                F.lit("message_actions").alias("source"), "reason", "user_id",
+                F.col("receiver_id").alias("target_id"),
+                F.lit(None).cast("string").alias("action"), "ts")))
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the feed and message ingest set aside, each with its reason."""
+    return quarantined_rows(spark, data_dir)
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """One row per distinct row (nulls equal, text exact) with ``copies``, its multiplicity."""
     return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))

@@ -22,6 +22,7 @@ from tests.conftest import assert_same_rows, duck
     (alerts.trailing_baseline_stats, alerts_sql.TRAILING_BASELINE_STATS_SQL),
     (alerts.latest_bucket_change, alerts_sql.LATEST_BUCKET_CHANGE_SQL),
     (alerts.alert_verdicts, alerts_sql.ALERT_VERDICTS_SQL),
+    (alerts.alert_chart_series, alerts_sql.ALERT_CHART_SERIES_SQL),
 ])
 def test_alert_window_jobs_match_sql(spark, sf001, job, oracle):
     assert_same_rows(job(spark, sf001), duck(sf001, oracle))
@@ -85,3 +86,16 @@ def test_null_values_never_alert(spark):
             for i, v in enumerate(SERIES)]
     s = spark.createDataFrame(rows, "metric string, ts timestamp_ntz, value double")
     assert rolling.sigma_bands(s).where("is_outside").count() == 0
+
+
+def test_chart_series_flags_the_alerting_metrics(spark, sf001):
+    # The latest bucket is the message burst of 2022-03-27 21:15.
+    as_of = dt.datetime(2022, 3, 27, 21, 30)
+    chart = alerts.alert_chart_series(spark, sf001, as_of)
+    latest = {r.metric: r.is_alert for r in alerts.alert_verdicts(spark, sf001, as_of).collect()}
+    flags = {r.metric: r.alerting for r in chart.select("metric", "alerting").distinct().collect()}
+    assert flags == latest and flags["messages"]
+    span = chart.agg(F.min("ts"), F.max("ts")).first()
+    assert span[0] == dt.datetime(2022, 3, 26, 0, 0) and span[1] == dt.datetime(2022, 3, 27, 21, 15)
+    per_metric = chart.groupBy("metric").count().collect()
+    assert len({r["count"] for r in per_metric}) == 1 and len(per_metric) == 6

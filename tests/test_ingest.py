@@ -55,3 +55,39 @@ def test_sql_over_events(spark, sf001):
     custom = sql.sql_over_events(spark, sf001, "SELECT count(*) AS n FROM message_actions "
                                                "WHERE reciever_id = :rid", {"rid": 1000007})
     assert custom.first().n > 0
+
+
+def test_quarantine_view_matches_sql_and_ingest(spark, odd, tmp_path):
+    held = ingest.ingest_quarantine(spark, odd)
+    assert_same_rows(held, duck(odd, etl_sql.INGEST_QUARANTINE_SQL))
+    written = ingest.ingest_feed_actions(spark, odd, str(tmp_path))
+    feed_held = held.where(F.col("source") == "feed_actions").count()
+    assert written.count() + feed_held == tables.read_raw(spark, odd, "feed_actions").count()
+
+
+def test_quarantine_reasons_list_every_failed_check(spark, tmp_path):
+    # Made-up raw rows for the test: one valid row and rows breaking one or several checks.
+    feed = spark.createDataFrame(
+        [(1, 10, "view", "2022-03-01 10:00:00"), (None, 10, "like", "2022-03-01 10:00:00"),
+         (2, None, "click", "2022-03-01 10:00:00"), (3, 11, "like", None)],
+        "user_id long, post_id long, action string, time string"
+    ).withColumn("time", F.col("time").cast("timestamp_ntz"))
+    messages = spark.createDataFrame(
+        [(1, 2, "2022-03-01 10:00:00"), (1, None, None)],
+        "user_id long, reciever_id long, time string"
+    ).withColumn("time", F.col("time").cast("timestamp_ntz"))
+    for name, df in (("feed_actions", feed), ("message_actions", messages)):
+        full = df
+        for field in tables.RAW_SCHEMAS[name].fields:
+            if field.name not in df.columns:
+                full = full.withColumn(field.name, F.lit(None).cast(field.dataType))
+        full.select(*tables.RAW_SCHEMAS[name].fieldNames()).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    got = {(r.source, r.user_id, r.reason) for r in
+           ingest.ingest_quarantine(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("feed_actions", None, "user_id is null"),
+        ("feed_actions", 2, "post_id is null; action is not 'view' or 'like'"),
+        ("feed_actions", 3, "time is null"),
+        ("message_actions", 1, "reciever_id is null; time is null"),
+    }

@@ -21,6 +21,13 @@ def test_feed_kpis_week_matches_sql(spark, sf001):
     assert_same_rows(out, duck(sf001, reports_sql.FEED_KPIS_WEEK_SQL))
 
 
+def test_feed_report_chart_series_is_the_week_in_long_form(spark, sf001):
+    out = reports.feed_report_chart_series(spark, sf001)
+    assert_same_rows(out, duck(sf001, reports_sql.FEED_REPORT_CHART_SERIES_SQL))
+    wide = reports.feed_kpis_week(spark, sf001)
+    assert out.count() == 4 * wide.count()
+
+
 def test_service_changes_matches_sql(spark, sf001):
     assert_same_rows(reports.service_changes(spark, sf001),
                      duck(sf001, reports_sql.SERVICE_CHANGES_SQL))
