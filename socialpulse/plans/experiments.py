@@ -24,9 +24,10 @@ from socialpulse.sources import tables
 
 METHODS = ("welch_ctr", "mann_whitney_ctr", "welch_buckets", "mann_whitney_buckets",
            "welch_smoothed", "welch_linearized")
-# Experiments are joined to events only through a broadcast when there are at
-# most this many; beyond it the join is shuffled on (arm, day).
-MAX_BROADCAST_EXPERIMENTS = 10_000
+# The (experiment, arm, day) rows are joined to events through a broadcast
+# only when there are at most this many; beyond it the join is shuffled on
+# (arm, day).
+MAX_BROADCAST_ARM_DAYS = 200_000
 
 
 def units_of(feed: DataFrame, first: dt.date, last: dt.date, arms: Sequence[int]) -> DataFrame:
@@ -318,20 +319,30 @@ def aa_self_check(spark: SparkSession, data_dir: str, first: dt.date = params.AA
 # --- all tests of every experiment ----------------------------------------------------
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame, broadcast: bool) -> DataFrame:
+def experiment_units(feed: DataFrame, experiments: DataFrame,
+                     broadcast: bool | None = None) -> DataFrame:
     """Units of every experiment over its own period and its two arms.
 
     Experiments expand to one row per (experiment, arm, day); events join on
-    (arm, day).  The expansion is broadcast when small, otherwise the join is
-    shuffled on (arm, day), never on the handful of arm values alone.
+    (arm, day).  The expansion is broadcast when it has at most
+    ``MAX_BROADCAST_ARM_DAYS`` rows (counted with a bounded limit unless
+    ``broadcast`` says), otherwise the join is shuffled on (arm, day), never
+    on the handful of arm values alone.  Events outside the span from the
+    first start to the last end are filtered at the scan.
     """
     arm_days = experiments.select(
         "experiment_id", "control_group", "treatment_group",
         F.explode(F.array("control_group", "treatment_group")).alias("exp_group"),
         F.explode(F.sequence("start_date", "end_date")).alias("day")) \
         .dropDuplicates(["experiment_id", "exp_group", "day"])
+    if broadcast is None:
+        broadcast = arm_days.limit(MAX_BROADCAST_ARM_DAYS + 1).count() <= MAX_BROADCAST_ARM_DAYS
     if broadcast:
         arm_days = F.broadcast(arm_days)
+    # One row of two dates: literal bounds the scan can skip row groups with.
+    first, last = experiments.agg(F.min("start_date"), F.max("end_date")).first()
+    if first is not None and last is not None:
+        feed = feed.where(on_days(F.col("ts"), first, last))
     events = feed.withColumn("day", F.to_date("ts"))
     joined = events.join(arm_days, ["exp_group", "day"])
     return (joined.groupBy("experiment_id", "control_group", "treatment_group", "exp_group",
@@ -374,8 +385,7 @@ def all_experiment_tests(units: DataFrame, buckets: int = 50, alpha: float = 5.0
 
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deterministic test for every listed experiment over its own period and arms."""
-    experiments = tables.ab_experiments(spark, data_dir)
-    small = experiments.limit(MAX_BROADCAST_EXPERIMENTS + 1).count() <= MAX_BROADCAST_EXPERIMENTS
-    units = experiment_units(tables.feed_actions(spark, data_dir), experiments, small)
+    units = experiment_units(tables.feed_actions(spark, data_dir),
+                             tables.ab_experiments(spark, data_dir))
     # The unit table feeds six tests: materialize it once in the checkpoint folder.
     return all_experiment_tests(reliable(units))
