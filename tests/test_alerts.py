@@ -99,3 +99,50 @@ def test_chart_series_flags_the_alerting_metrics(spark, sf001):
     assert span[0] == dt.datetime(2022, 3, 26, 0, 0) and span[1] == dt.datetime(2022, 3, 27, 21, 15)
     per_metric = chart.groupBy("metric").count().collect()
     assert len({r["count"] for r in per_metric}) == 1 and len(per_metric) == 6
+
+
+def _asof_by_hand(left_rows, right_rows):
+    """For each (key, t, tag) left row: the (t, v) of the latest right row of its key with time <= t."""
+    out = []
+    for key, t, tag in left_rows:
+        best = None
+        if t is not None:
+            for rkey, rt, v in right_rows:
+                if rkey == key and rt is not None and rt <= t and (best is None or rt >= best[0]):
+                    best = (rt, v)
+        out.append((key, t, tag, best[0] if best else None, best[1] if best else None))
+    return sorted(out, key=lambda r: (str(r[0]), str(r[1]), r[2]))
+
+
+@pytest.mark.parametrize("span", [None, "day", "hour", "week"])
+def test_asof_join_spans_match_brute_force(spark, span):
+    # Made-up rows: left rows before any right row, days without right rows,
+    # equal times on both sides, repeated left times, null keys and null times.
+    day = dt.datetime(2022, 3, 1)
+    hours = [0, 3, 3, 10, 26, 49, 50, 75, 75, 120, 121]
+    left_rows = [(k, day + dt.timedelta(hours=h), i) for k in ("a", "b", None)
+                 for i, h in enumerate(hours)] + [("a", None, 99)]
+    right_hours = {"a": [3, 9, 48, 100], "b": [27, 28], None: [1]}
+    right_rows = [(k, day + dt.timedelta(hours=h), 10 * h) for k, hs in right_hours.items()
+                  for h in hs] + [("a", None, -1)]
+    left = spark.createDataFrame(left_rows, "k string, ts timestamp_ntz, tag int")
+    right = spark.createDataFrame(right_rows, "k string, ts timestamp_ntz, v int")
+    got = asof_join(left, right, on="ts", by=["k"], span=span).select(
+        "k", "ts", "tag", "matched_ts", "v").collect()
+    assert sorted([tuple(r) for r in got], key=lambda r: (str(r[0]), str(r[1]), r[2])) == \
+        _asof_by_hand(left_rows, right_rows)
+    keyless = asof_join(left.where(F.col("k") == "a").drop("k"),
+                        right.where(F.col("k") == "a").drop("k"), on="ts", span=span)
+    assert sorted([tuple(r) for r in keyless.select("ts", "tag", "matched_ts", "v").collect()],
+                  key=lambda r: (str(r[0]), r[1])) == \
+        [r[1:] for r in _asof_by_hand([x for x in left_rows if x[0] == "a"],
+                                      [x for x in right_rows if x[0] == "a"])]
+
+
+def test_asof_join_numeric_span(spark):
+    left = spark.createDataFrame([(0,), (15,), (30,), (60,), (None,)], "ts int")
+    right = spark.createDataFrame([(15, 5), (45, 7), (75, 9)], "ts int, v int")
+    for span in (None, 10, 25):
+        got = [(r.ts, r.v, r.matched_ts) for r in
+               asof_join(left, right, span=span).orderBy("ts").collect()]
+        assert got == [(None, None, None), (0, None, None), (15, 5, 15), (30, 5, 15), (60, 7, 45)]
