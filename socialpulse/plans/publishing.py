@@ -3,7 +3,8 @@
 Each job computes its rows lazily, appends its message to the outbox once
 (keyed by kind, time and metric, so a rerun publishes nothing new) and writes
 the series a chart needs next to it.  Folders are arguments; a job never
-deletes anything but the file it replaces by design (the CSV attachment).
+deletes anything: each chart series and CSV attachment goes to a new run
+folder, and readers take the newest run.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from socialpulse import params
 from socialpulse.functions.expressions import ntz
 from socialpulse.plans import alerts, reports
-from socialpulse.session import job_folder
+from socialpulse.session import job_folder, run_folder
 from socialpulse.sources import outbox, tables
 
 TOP_POSTS_CSV = T.StructType([
@@ -55,8 +56,8 @@ def feed_daily_report(spark: SparkSession, data_dir: str, outbox_path: str, char
     kpis = kpis.persist()
     outbox.publish(spark, outbox_path, kpis.select(*_report_row(as_of, F.col("text"))))
     first, last = reports.week_before(as_of)
-    (reports.kpis_long(reports.kpis_by_day(feed, first, last)).coalesce(1)
-     .write.mode("overwrite").parquet(f"{chart_dir}/feed_kpis_week"))
+    (reports.kpis_by_day(feed, first, last).coalesce(1)
+     .write.parquet(run_folder(chart_dir, "feed_kpis_week")))
     return kpis.select("day", "dau", "views", "likes", "ctr", "text")
 
 
@@ -82,13 +83,34 @@ def services_report_text(changes: DataFrame, day: dt.date) -> DataFrame:
 
 def top_posts_csv(spark: SparkSession, feed: DataFrame, folder: str,
                   as_of: dt.datetime = params.DEFAULT_AS_OF, k: int = 100) -> DataFrame:
-    """Write the week's top posts as one CSV file with a header; return the rows read back."""
+    """Write the week's top posts as one CSV file with a header; return the rows read back.
+
+    Each call writes a new run folder under ``folder``; an earlier file stays
+    where it is and ``latest_top_posts_csv`` reads the newest.
+    """
     first, last = reports.week_before(as_of)
     top = reports.top_posts_of_days(feed, first, last, k)
+    target = run_folder(folder, "top_posts")
     # At most k rows: one file, in rank order.
     (top.repartition(1).sortWithinPartitions("rank")
-     .write.mode("overwrite").option("header", True).csv(folder))
-    return spark.read.schema(TOP_POSTS_CSV).option("header", True).csv(folder).orderBy("rank")
+     .write.option("header", True).csv(target))
+    return spark.read.schema(TOP_POSTS_CSV).option("header", True).csv(target).orderBy("rank")
+
+
+def latest_run(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The rows of the newest run folder of the Parquet output ``name`` under ``base``."""
+    runs = spark.read.parquet(f"{base.rstrip('/')}/{name}")
+    newest = runs.agg(F.max("run")).scalar()
+    return runs.where(F.col("run") == newest).drop("run")
+
+
+def latest_top_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the newest top-posts CSV written under ``folder``."""
+    files = (spark.read.schema(TOP_POSTS_CSV).option("header", True)
+             .option("recursiveFileLookup", True).csv(folder)
+             .withColumn("_file", F.col("_metadata.file_path")))
+    newest = files.agg(F.max("_file")).scalar()
+    return files.where(F.col("_file") == newest).drop("_file").orderBy("rank")
 
 
 def top_posts_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None,
@@ -113,7 +135,7 @@ def services_daily_report(spark: SparkSession, data_dir: str, outbox_path: str,
     outbox.publish(spark, outbox_path, text.select(*_report_row(as_of, F.col("text"))))
     first, last = reports.week_before(as_of)
     (reports.audience_of_days(feed, messages, first, last).coalesce(1)
-     .write.mode("overwrite").parquet(f"{chart_dir}/audience_by_day"))
+     .write.parquet(run_folder(chart_dir, "audience_by_day")))
     top_posts_csv(spark, feed, csv_dir, as_of)
     return changes.withColumn("text", text.select("text").scalar())
 
@@ -128,7 +150,7 @@ def alert_run(spark: SparkSession, data_dir: str, outbox_path: str, chart_dir: s
     judged = alerts.judge(alerts.series_for(spark, data_dir, as_of)).persist()
     latest = alerts.verdicts(judged).persist()
     (alerts.chart_series(judged, latest).where(F.col("alerting")).coalesce(1)
-     .write.mode("overwrite").parquet(f"{chart_dir}/alert_bands"))
+     .write.parquet(run_folder(chart_dir, "alert_bands")))
     return outbox.publish(spark, outbox_path, alerts.alert_messages(latest))
 
 

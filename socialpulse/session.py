@@ -7,6 +7,7 @@ library never picks a machine-local folder by itself.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,17 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/socialpulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(base: str, name: str) -> str:
+    """A new folder ``<base>/<name>/run=<UTC time>-<random>`` for one write.
+
+    Jobs that rewrite an output (a chart series, the CSV attachment) write a
+    new run folder each time instead of deleting the earlier one; run names
+    sort by time, so the newest is the largest.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/{name}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def reliable(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, cutting its lineage.
 

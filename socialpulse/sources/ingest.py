@@ -46,11 +46,14 @@ def split_valid(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFr
 
 
 def write_typed(valid: DataFrame, bad: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the typed table partitioned by event date, and the quarantine table."""
+    """Write the typed table partitioned by event date, and the quarantine table.
+
+    Both must not exist yet: the job fails rather than replace earlier output.
+    """
     typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
     (valid.withColumn("event_date", F.to_date("ts"))
-     .write.mode("overwrite").partitionBy("event_date").parquet(typed_path))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+     .write.partitionBy("event_date").parquet(typed_path))
+    bad.write.parquet(quarantine_path)
     return typed_path, quarantine_path
 
 

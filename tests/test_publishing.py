@@ -84,7 +84,10 @@ def test_feed_daily_report_publishes_once(spark, sf001, outbox_path, tmp_path):
     publishing.feed_daily_report(spark, sf001, outbox_path, str(tmp_path / "c"))
     box = outbox.read_outbox(spark, outbox_path)
     assert box.count() == history + 1
-    assert spark.read.parquet(str(tmp_path / "c" / "feed_kpis_week")).count() == 7
+    week = publishing.latest_run(spark, str(tmp_path / "c"), "feed_kpis_week")
+    assert_same_rows(week, reports.feed_kpis_week(spark, sf001).toPandas())
+    # Each run wrote its own series; the earlier one is still there.
+    assert spark.read.parquet(str(tmp_path / "c" / "feed_kpis_week")).count() == 14
 
 
 def test_services_daily_report(spark, sf001, outbox_path, tmp_path):
@@ -95,8 +98,9 @@ def test_services_daily_report(spark, sf001, outbox_path, tmp_path):
     publishing.services_daily_report(spark, sf001, outbox_path, str(tmp_path / "c"),
                                      str(tmp_path / "csv"))
     assert outbox.read_outbox(spark, outbox_path).where("kind = 'report'").count() == 3
-    csvs = [p for p in os.listdir(tmp_path / "csv") if p.endswith(".csv")]
-    assert len(csvs) == 1
+    runs = os.listdir(tmp_path / "csv" / "top_posts")
+    assert len(runs) == 2
+    assert publishing.latest_top_posts_csv(spark, str(tmp_path / "csv")).count() == 100
 
 
 def test_top_posts_csv_round_trip(spark, sf001, tmp_path):
@@ -105,7 +109,12 @@ def test_top_posts_csv_round_trip(spark, sf001, tmp_path):
     assert_same_rows(back, reports.top_posts(spark, sf001).toPandas())
     again = publishing.top_posts_csv_export(spark, sf001, folder, k=10)
     assert again.count() == 10
-    files = [p for p in os.listdir(folder) if p.endswith(".csv")]
-    assert len(files) == 1
-    with open(os.path.join(folder, files[0])) as fh:
-        assert fh.readline().strip() == "rank,post_id,views,likes,ctr,reach"
+    latest = publishing.latest_top_posts_csv(spark, folder)
+    assert [r["rank"] for r in latest.collect()] == list(range(1, 11))
+    runs = sorted(os.listdir(os.path.join(folder, "top_posts")))
+    assert len(runs) == 2
+    for run in runs:
+        files = [p for p in os.listdir(os.path.join(folder, "top_posts", run)) if p.endswith(".csv")]
+        assert len(files) == 1
+        with open(os.path.join(folder, "top_posts", run, files[0])) as fh:
+            assert fh.readline().strip() == "rank,post_id,views,likes,ctr,reach"
