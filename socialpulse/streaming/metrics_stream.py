@@ -6,13 +6,16 @@ file order, and unioned so they share one watermark.  Each micro-batch:
 1. splits off rows whose 15-minute window already closed (window end at or
    before the watermark in force) into the late-rows output;
 2. reduces the kept rows to partial counts per (kind, window, user) and
-   stores them as that batch's partials;
+   stores them as that batch's partials, by day of the window;
 3. advances the watermark by the batch's largest event time and emits every
    window that closes now, aggregating its partials once: distinct users are
-   the distinct user rows of the partials, counts are their sums;
-4. optionally appends the emitted windows to the series history, judges each
-   new feed bucket with the replay rules over the history up to it, and
-   publishes its alerts to the outbox once.
+   the distinct user rows of the partials, counts are their sums.  Only the
+   day folders of the closing windows are read;
+4. optionally judges each new feed bucket with the replay rules over the
+   series tail kept by the batch before (the last feed buckets and the
+   messenger bucket they align to, enough rows for every rolling frame),
+   publishes its alerts to the outbox once, and keeps the new tail.  The
+   work of a batch depends on its own rows, not on how long the stream ran.
 
 Spark's built-in windowed aggregation would drop late rows without a trace;
 keeping the watermark in the job gives a late-rows side output, and the
@@ -28,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from socialpulse import params
 from socialpulse.functions.expressions import bucket_15min, ntz, ratio
 from socialpulse.plans import alerts
 from socialpulse.sources import outbox, tables
@@ -36,10 +40,17 @@ from socialpulse.streaming import microbatch as mb
 WINDOW = dt.timedelta(minutes=15)
 DEFAULT_DELAY = dt.timedelta(hours=1)
 
+# Feed buckets kept in the series tail: the rolling frames of the newest
+# bucket reach back n + n // 2 buckets for each band, and the change label
+# one more.
+TAIL_BUCKETS = max(params.SIGMA_N + params.SIGMA_N // 2, params.IQR_N + params.IQR_N // 2) + 1
+
 PARTIALS = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("user_id", T.LongType()), T.StructField("rows", T.LongType()),
     T.StructField("views", T.LongType()), T.StructField("likes", T.LongType())])
+# Partials as read back from their root, which lays them out by window day.
+PARTIALS_BY_DAY = T.StructType(list(PARTIALS.fields) + [T.StructField("window_day", T.DateType())])
 METRICS = T.StructType([
     T.StructField("metric", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
     T.StructField("value", T.DoubleType())])
@@ -86,6 +97,20 @@ def window_metrics(partials: DataFrame) -> DataFrame:
     return feed.unionByName(msgs).select("metric", "ts", "value")
 
 
+def series_tail(history: DataFrame, buckets: int = TAIL_BUCKETS) -> DataFrame:
+    """The rows of ``history`` (metric, ts, value) that judging later buckets needs.
+
+    Keeps the last ``buckets`` feed buckets and every messenger bucket from
+    the one they align to onward; all of history while it is shorter.
+    """
+    feed_ts = history.where(F.col("metric") == "users_feed").select("ts")
+    first_kept = feed_ts.orderBy(F.desc("ts")).limit(buckets).agg(F.min("ts")).scalar()
+    aligned_to = (history.where((F.col("metric") == "messages") & (F.col("ts") <= first_kept))
+                  .agg(F.max("ts")).scalar())
+    lowest = F.least(first_kept, aligned_to)
+    return history.where(lowest.isNull() | (F.col("ts") >= lowest))
+
+
 def judge_new_buckets(history: DataFrame, new: DataFrame) -> DataFrame:
     """Replay verdicts of the feed buckets in ``new``, over the series history up to them.
 
@@ -126,29 +151,58 @@ class MetricsBatch:
                     .groupBy("kind", "window_start", "user_id")
                     .agg(F.count("*").alias("rows"),
                          F.count_if(F.col("action") == "view").alias("views"),
-                         F.count_if(F.col("action") == "like").alias("likes")))
-        mb.write_batch(partials, f"{state}/partials", batch_id)
+                         F.count_if(F.col("action") == "like").alias("likes"))
+                    .withColumn("window_day", F.to_date("window_start")))
+        mb.write_by_day(partials, f"{state}/partials", batch_id, "window_day")
         max_ts = batch.agg(F.max("ts")).first()[0]
         new_wm = max([w for w in (wm, max_ts - self.delay if max_ts else None) if w], default=None)
         if new_wm is not None and (wm is None or new_wm > wm):
-            stored = mb.read_batches(spark, f"{state}/partials", PARTIALS, before=batch_id + 1)
-            emitted = window_metrics(stored.where(_closing(wm, new_wm)))
+            emitted = window_metrics(self._partials_closing(spark, wm, new_wm, batch_id))
         else:
             emitted = spark.createDataFrame([], METRICS)
-        self._emit(spark, emitted, f"{state}/metrics", f"{state}/judged", batch_id)
+        self._emit(spark, emitted, f"{state}/metrics", f"{state}/judged", batch_id,
+                   lambda: self._tail_before(spark, batch_id), f"{state}/tail")
         mb.record_mark(spark, state, batch_id, max_ts)
 
+    def _partials_closing(self, spark: SparkSession, wm: dt.datetime | None,
+                          new_wm: dt.datetime, batch_id: int) -> DataFrame:
+        """Stored partials of the windows closing between ``wm`` and ``new_wm``."""
+        table = f"{self.state}/partials"
+        if wm is None:
+            stored = mb.read_batches(spark, table, PARTIALS_BY_DAY, before=batch_id + 1)
+        else:
+            first, last = (wm - WINDOW).date(), (new_wm - WINDOW).date()
+            days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+            stored = mb.read_days(spark, table, PARTIALS, "window_day", days) \
+                .where(F.col("batch_id") <= batch_id)
+        return stored.where(_closing(wm, new_wm))
+
+    def _tail_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The series tail kept by the batch before ``batch_id``."""
+        if batch_id == 0:
+            return spark.createDataFrame([], METRICS)
+        tail = mb.read_batch(spark, f"{self.state}/tail", batch_id - 1, METRICS)
+        if tail is None:
+            # No tail kept (a stream started without an outbox): the emitted history.
+            return (mb.read_batches(spark, f"{self.state}/metrics", METRICS, before=batch_id)
+                    .select(*METRICS.fieldNames()))
+        return tail
+
     def _emit(self, spark: SparkSession, emitted: DataFrame, metrics_table: str,
-              judged_table: str, batch_id: int) -> None:
+              judged_table: str, batch_id: int, tail_before, tail_table: str | None) -> None:
         """Write the emitted windows; with an outbox, judge and publish their buckets."""
         emitted = emitted.persist()
         mb.write_batch(emitted.coalesce(1), metrics_table, batch_id)
         if self.outbox_path is not None:
-            judged = judge_new_buckets(emitted_metrics(spark, self.state), emitted).persist()
+            history = tail_before().unionByName(emitted).persist()
+            judged = judge_new_buckets(history, emitted).persist()
             mb.write_batch(judged.drop("prev_value", "change", "label").coalesce(1),
                            judged_table, batch_id)
             outbox.publish(spark, self.outbox_path, alerts.alert_messages(judged))
+            if tail_table is not None:
+                mb.write_batch(series_tail(history).coalesce(1), tail_table, batch_id)
             judged.unpersist()
+            history.unpersist()
         emitted.unpersist()
 
     def close_input(self, spark: SparkSession) -> None:
@@ -162,10 +216,12 @@ class MetricsBatch:
         wm = mb.watermark_before(spark, state, None, self.delay)
         if wm == mb.END_OF_INPUT:
             return
-        stored = mb.read_batches(spark, f"{state}/partials", PARTIALS)
+        stored = mb.read_batches(spark, f"{state}/partials", PARTIALS_BY_DAY)
         emitted = window_metrics(stored if wm is None else stored.where(_closing(wm, None)))
         closed = mb.closed_path(state)
-        self._emit(spark, emitted, f"{closed}/metrics", f"{closed}/judged", 0)
+        last = mb.last_batch(spark, state)
+        self._emit(spark, emitted, f"{closed}/metrics", f"{closed}/judged", 0,
+                   lambda: self._tail_before(spark, 0 if last is None else last + 1), None)
         mb.record_closed(spark, state)
 
 

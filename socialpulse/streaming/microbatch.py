@@ -2,11 +2,13 @@
 
 Every micro-batch writes its outputs under ``<table>/batch_id=<N>`` with
 overwrite, so a batch replayed after a failure replaces its own earlier
-attempt and never adds twice.  A batch records the largest event time it saw
-last (its mark); the watermark of batch N is the largest mark of the batches
-before it minus the delay, the rule Spark's own watermark follows.  Keeping
-it here lets a job route rows behind the watermark to a late-rows output
-instead of dropping them silently.
+attempt and never adds twice.  A batch records last (its mark) the largest
+event time seen so far, its own and every earlier batch's; the watermark of
+batch N is the mark of batch N-1 minus the delay, the rule Spark's own
+watermark follows.  Batch ids are consecutive, so batch N reads one small
+file by its path, however long the stream has run.  Keeping the watermark
+here lets a job route rows behind it to a late-rows output instead of
+dropping them silently.
 """
 
 from __future__ import annotations
@@ -33,6 +35,54 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | No
     writer.parquet(batch_path(table, batch_id))
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: int,
+               schema: T.StructType) -> DataFrame | None:
+    """Batch ``batch_id`` of ``table``, read by its own path; None if it was never written."""
+    try:
+        df = spark.read.schema(schema).parquet(batch_path(table, batch_id))
+        df.schema  # resolves the path now, so a missing batch is caught here
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    return df
+
+
+def write_by_day(df: DataFrame, table: str, batch_id: int, day: str) -> None:
+    """Write ``df`` as batch ``batch_id`` of ``table``, laid out ``<day>=D/batch_id=N``.
+
+    A replayed batch replaces only its own (day, batch) folders.  Readers that
+    need a few days read those day folders alone.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day, "batch_id").parquet(table))
+
+
+def read_days(spark: SparkSession, table: str, schema: T.StructType, day: str,
+              days: list[dt.date]) -> DataFrame:
+    """Rows of the listed day folders of a ``write_by_day`` table, with ``day`` and batch_id."""
+    full = T.StructType(list(schema.fields) + [T.StructField(day, T.DateType()),
+                                               T.StructField("batch_id", T.LongType())])
+    parts = []
+    for d in days:
+        try:
+            df = (spark.read.schema(full).option("basePath", table)
+                  .parquet(f"{table.rstrip('/')}/{day}={d.isoformat()}"))
+            df.schema
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            continue
+        parts.append(df)
+    if not parts:
+        return spark.createDataFrame([], full)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
     """All batches of ``table`` (only those before ``before`` if given); empty if none yet."""
@@ -68,14 +118,32 @@ def watermark_before(spark: SparkSession, state: str, batch_id: int | None,
     """
     if is_closed(spark, state):
         return END_OF_INPUT
-    marks = read_batches(spark, f"{state}/marks", MARKS, before=batch_id)
-    latest = marks.agg(F.max("max_ts")).first()[0]
+    latest = _mark_before(spark, state, batch_id)
     return None if latest is None else latest - delay
 
 
+def _mark_before(spark: SparkSession, state: str, batch_id: int | None) -> dt.datetime | None:
+    """Largest event time of the batches before ``batch_id`` (of all batches if None)."""
+    if batch_id == 0:
+        return None
+    if batch_id is not None:
+        previous = read_batch(spark, f"{state}/marks", batch_id - 1, MARKS)
+        if previous is not None:
+            return previous.agg(F.max("max_ts")).first()[0]
+    marks = read_batches(spark, f"{state}/marks", MARKS, before=batch_id)
+    return marks.agg(F.max("max_ts")).first()[0]
+
+
+def last_batch(spark: SparkSession, state: str) -> int | None:
+    """Id of the last batch that recorded its mark, None before the first."""
+    return read_batches(spark, f"{state}/marks", MARKS).agg(F.max("batch_id")).first()[0]
+
+
 def record_mark(spark: SparkSession, state: str, batch_id: int, max_ts: dt.datetime | None) -> None:
-    """Record the batch's largest event time; written last, after its outputs."""
-    write_batch(spark.createDataFrame([(max_ts,)], MARKS).coalesce(1), f"{state}/marks", batch_id)
+    """Record the largest event time so far; written last, after the batch's outputs."""
+    before = _mark_before(spark, state, batch_id)
+    mark = max([t for t in (before, max_ts) if t is not None], default=None)
+    write_batch(spark.createDataFrame([(mark,)], MARKS).coalesce(1), f"{state}/marks", batch_id)
 
 
 def record_closed(spark: SparkSession, state: str) -> None:

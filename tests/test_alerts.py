@@ -146,3 +146,34 @@ def test_asof_join_numeric_span(spark):
         got = [(r.ts, r.v, r.matched_ts) for r in
                asof_join(left, right, span=span).orderBy("ts").collect()]
         assert got == [(None, None, None), (0, None, None), (15, 5, 15), (30, 5, 15), (60, 7, 45)]
+
+
+def test_series_tail_judges_like_the_whole_history(spark):
+    from socialpulse.streaming import metrics_stream
+
+    # Made-up series: feed buckets with a two-day outage, messenger buckets throughout.
+    start = dt.datetime(2022, 3, 1)
+    step = dt.timedelta(minutes=15)
+    feed_ts = [start + i * step for i in range(60)] + \
+        [start + dt.timedelta(days=3) + i * step for i in range(30)]
+    msg_ts = [start + i * step for i in range(0, 400, 3)]
+    rows = []
+    for i, ts in enumerate(feed_ts):
+        wobble = (i * 7919) % 13
+        rows += [("users_feed", ts, 50.0 + wobble), ("views", ts, 400.0 + 3 * wobble),
+                 ("likes", ts, 40.0 + wobble % 5), ("ctr", ts, (40.0 + wobble % 5) / (400.0 + 3 * wobble))]
+    for i, ts in enumerate(msg_ts):
+        rows += [("users_messenger", ts, 20.0 + (i * 31) % 7), ("messages", ts, 60.0 + (i * 17) % 11)]
+    history = spark.createDataFrame(rows, "metric string, ts timestamp_ntz, value double")
+    cut = start + dt.timedelta(days=3, hours=4)
+    before, new = history.where(F.col("ts") < cut), history.where(F.col("ts") >= cut)
+    tail = metrics_stream.series_tail(before)
+    assert tail.count() < before.count()
+    full = metrics_stream.judge_new_buckets(history, new)
+    from_tail = metrics_stream.judge_new_buckets(tail.unionByName(new), new)
+    assert full.count() > 0
+    assert sorted(full.collect()) == sorted(from_tail.collect())
+    # A tail shorter than the rolling frames changes the verdicts.
+    short = metrics_stream.judge_new_buckets(
+        metrics_stream.series_tail(before, 3).unionByName(new), new)
+    assert sorted(short.collect()) != sorted(full.collect())
