@@ -10,10 +10,10 @@ Each micro-batch:
 3. drops repeated deliveries: copies within the batch, and rows equal in all
    columns (nulls equal) to a row already written.  A kept row has
    ``ts >= watermark``, so only written rows at or after the watermark can
-   equal it; the anti join reads just those event-date partitions, the state
-   Spark's own streaming dedupe would keep;
-4. writes the rest as that batch of the typed table, partitioned by event
-   date.
+   equal it; the anti join reads just the event-date folders from the
+   watermark's day on, the state Spark's own streaming dedupe would keep;
+4. writes the rest as that batch of the typed table, laid out by event date
+   first (``event_date=D/batch_id=N``), so step 3 never lists old days.
 
 A replayed batch overwrites its own outputs and compares only with earlier
 batches, so a restart from the checkpoint neither loses nor repeats rows.
@@ -64,15 +64,21 @@ class IngestBatch:
         valid = valid.withColumn("_late", late)
         mb.write_batch(valid.where("_late").drop("_late"), f"{state}/late", batch_id)
         fresh = valid.where(~F.col("_late")).drop("_late").distinct()
-        written = mb.read_batches(spark, f"{state}/typed", TYPED_BY_DATE, before=batch_id)
-        if wm is not None:
-            written = written.where((F.col("event_date") >= F.lit(wm.date()))
-                                    & (F.col("ts") >= ntz(wm)))
+        max_ts = valid.agg(F.max("ts")).first()[0]
+        table = f"{state}/typed"
+        if wm is None:
+            written = mb.read_batches(spark, table, TYPED_BY_DATE, before=batch_id)
+        else:
+            # Rows at or after the watermark can only repeat rows of the days
+            # from the watermark's day on: read those day folders alone.
+            last = max(wm, max_ts or wm).date()
+            days = [wm.date() + dt.timedelta(days=i) for i in range((last - wm.date()).days + 1)]
+            written = (mb.read_days(spark, table, TYPED, "event_date", days)
+                       .where((F.col("batch_id") < batch_id) & (F.col("ts") >= ntz(wm))))
         same = [fresh[c].eqNullSafe(written[c]) for c in tables.FEED_COLUMNS]
         new = fresh.join(written, same, "left_anti")
-        mb.write_batch(new.withColumn("event_date", F.to_date("ts")), f"{state}/typed", batch_id,
-                       partition_by="event_date")
-        mb.record_mark(spark, state, batch_id, valid.agg(F.max("ts")).first()[0])
+        mb.write_by_day(new.withColumn("event_date", F.to_date("ts")), table, batch_id, "event_date")
+        mb.record_mark(spark, state, batch_id, max_ts)
 
 
 def run(spark: SparkSession, feed_dir: str, state: str, delay: dt.timedelta = DEFAULT_DELAY,
