@@ -1,8 +1,10 @@
 """Exactly-once bookkeeping for foreachBatch stream jobs.
 
-Every micro-batch writes its outputs under ``<table>/batch_id=<N>`` with
-overwrite, so a batch replayed after a failure replaces its own earlier
-attempt and never adds twice.  A batch records last (its mark) the largest
+Every attempt at a micro-batch writes its outputs to a new folder
+``<table>/batch_id=<N>/attempt=<time>-<id>`` and deletes nothing.  Readers
+keep the newest attempt of each batch: Spark starts batch N+1 only after an
+attempt at N finished, and a replay of N recomputes the same rows, so the
+newest attempt is complete and a batch never counts twice.  A batch records last (its mark) the largest
 event time seen so far, its own and every earlier batch's; the watermark of
 batch N is the mark of batch N-1 minus the delay, the rule Spark's own
 watermark follows.  Batch ids are consecutive, so batch N reads one small
@@ -14,6 +16,7 @@ dropping them silently.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,43 +30,59 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write ``df`` as batch ``batch_id`` of ``table``, replacing an earlier attempt of it."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(batch_path(table, batch_id))
+def new_attempt() -> str:
+    """A name for one attempt at a batch; later attempts sort after earlier ones."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_attempts(df: DataFrame) -> DataFrame:
+    """Rows of the newest attempt of each batch, without the attempt column.
+
+    The choice looks at the partition columns only, one row per (batch,
+    attempt) after a partial aggregate.
+    """
+    newest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return (df.join(newest, ["batch_id", "attempt"], "left_semi")
+            .select(*[c for c in df.columns if c != "attempt"]))
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``df`` as a new attempt at batch ``batch_id`` of ``table``."""
+    df.write.parquet(f"{batch_path(table, batch_id)}/attempt={new_attempt()}")
 
 
 def read_batch(spark: SparkSession, table: str, batch_id: int,
                schema: T.StructType) -> DataFrame | None:
     """Batch ``batch_id`` of ``table``, read by its own path; None if it was never written."""
+    full = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType())])
     try:
-        df = spark.read.schema(schema).parquet(batch_path(table, batch_id))
+        df = spark.read.schema(full).parquet(batch_path(table, batch_id))
         df.schema  # resolves the path now, so a missing batch is caught here
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return None
-    return df
+    newest = df.agg(F.max("attempt")).scalar()
+    return df.where(F.col("attempt") == newest).drop("attempt")
 
 
 def write_by_day(df: DataFrame, table: str, batch_id: int, day: str) -> None:
-    """Write ``df`` as batch ``batch_id`` of ``table``, laid out ``<day>=D/batch_id=N``.
+    """Write ``df`` as a new attempt at batch ``batch_id``, laid out ``<day>=D/batch_id=N``.
 
-    A replayed batch replaces only its own (day, batch) folders.  Readers that
-    need a few days read those day folders alone.
+    Readers that need a few days read those day folders alone.
     """
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day, "batch_id").parquet(table))
+    (df.withColumns({"batch_id": F.lit(batch_id).cast("long"),
+                     "attempt": F.lit(new_attempt())})
+     .write.mode("append").partitionBy(day, "batch_id", "attempt").parquet(table))
 
 
 def read_days(spark: SparkSession, table: str, schema: T.StructType, day: str,
               days: list[dt.date]) -> DataFrame:
     """Rows of the listed day folders of a ``write_by_day`` table, with ``day`` and batch_id."""
     full = T.StructType(list(schema.fields) + [T.StructField(day, T.DateType()),
-                                               T.StructField("batch_id", T.LongType())])
+                                               T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
     parts = []
     for d in days:
         try:
@@ -76,25 +95,32 @@ def read_days(spark: SparkSession, table: str, schema: T.StructType, day: str,
             continue
         parts.append(df)
     if not parts:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("attempt")
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return newest_attempts(out)
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
-    """All batches of ``table`` (only those before ``before`` if given); empty if none yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    """All batches of ``table`` (only those before ``before`` if given); empty if none yet.
+
+    ``schema`` holds the data columns and any partition columns above
+    batch_id (a ``write_by_day`` day); batch_id is added.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
     try:
         df = spark.read.schema(full).parquet(table)
         df.schema  # resolves the path now, so a missing table is caught here
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], full)
-    return df.where(F.col("batch_id") < before) if before is not None else df
+        return spark.createDataFrame([], full).drop("attempt")
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    return newest_attempts(df)
 
 
 END_OF_INPUT = dt.datetime.max
