@@ -133,22 +133,35 @@ def ever_senders(messages: DataFrame) -> DataFrame:
     return messages.select("user_id").distinct()
 
 
+def with_sender_flag(users: DataFrame, messages: DataFrame) -> DataFrame:
+    """``users`` rows with ``_sends``: whether the user ever sent a message.
+
+    A left join to the distinct senders, so each user row is read once and
+    both "all users" and "users who never sent" come from one aggregate.
+    """
+    senders = ever_senders(messages).where(F.col("user_id").isNotNull()) \
+        .withColumn("_sender", F.lit(True))
+    return users.join(senders, "user_id", "left") \
+        .withColumn("_sends", F.coalesce(F.col("_sender"), F.lit(False))).drop("_sender")
+
+
 def audience_of_days(feed: DataFrame, messages: DataFrame, first: dt.date,
                      last: dt.date) -> DataFrame:
     """Per day: all feed users, feed users who never sent a message, and senders, as long rows."""
     feed_users = (feed.where(on_days(F.col("ts"), first, last))
                   .select(F.to_date("ts").alias("day"), "user_id").distinct())
-    feed_only = feed_users.join(ever_senders(messages), "user_id", "left_anti")
+    feed_series = (with_sender_flag(feed_users, messages).groupBy("day")
+                   .agg(F.count("user_id").alias("feed_all"),
+                        F.count_if(F.col("user_id").isNotNull() & ~F.col("_sends"))
+                        .alias("feed_only"))
+                   .unpivot("day", ["feed_all", "feed_only"], "variable", "value")
+                   # A day whose feed users all sent messages has no feed_only row.
+                   .where((F.col("variable") != "feed_only") | (F.col("value") > 0)))
     senders = (messages.where(on_days(F.col("ts"), first, last))
-               .select(F.to_date("ts").alias("day"), "user_id"))
-
-    def series(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("day").agg(F.count_distinct("user_id").alias("value")) \
-                 .select("day", F.lit(name).alias("variable"), "value")
-
-    return (series(feed_users, "feed_all")
-            .unionByName(series(feed_only, "feed_only"))
-            .unionByName(series(senders, "message")))
+               .groupBy(F.to_date("ts").alias("day"))
+               .agg(F.count_distinct("user_id").alias("value"))
+               .select("day", F.lit("message").alias("variable"), "value"))
+    return feed_series.unionByName(senders)
 
 
 def audience_by_day(spark: SparkSession, data_dir: str,
@@ -221,24 +234,22 @@ def feed_users_who_message(spark: SparkSession, data_dir: str,
 def service_metrics_by_day(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Feed and messenger KPIs side by side for every day with any row.
 
-    Both tables are first reduced to one row per (day, user); every column is
-    derived from those two aggregates, so each table is scanned and shuffled
-    once (the second use of an aggregate reuses its exchange).
+    The feed is reduced to one row per (day, user), flagged by whether the
+    user ever sent a message, and every feed column comes from one aggregate
+    of those rows, so the feed is scanned and shuffled once.  Messages are
+    read twice: per (day, sender) and as the distinct senders.
     """
     feed_users = (feed.groupBy(F.to_date("ts").alias("day"), "user_id")
                   .agg(count_action("view").alias("views"), count_action("like").alias("likes")))
     msg_users = (messages.groupBy(F.to_date("ts").alias("day"), "user_id")
                  .agg(F.count("*").alias("messages")))
-    feed_day = feed_users.groupBy("day").agg(
+    feed_day = with_sender_flag(feed_users, messages).groupBy("day").agg(
         F.count("user_id").alias("dau_feed"), F.sum("views").alias("views"),
-        F.sum("likes").alias("likes"))
+        F.sum("likes").alias("likes"),
+        F.count_if(F.col("user_id").isNotNull() & ~F.col("_sends")).alias("feed_only"))
     msg_day = msg_users.groupBy("day").agg(
         F.count("user_id").alias("senders"), F.sum("messages").alias("messages"))
-    senders = msg_users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    only_day = (feed_users.where(F.col("user_id").isNotNull()).select("day", "user_id")
-                .join(senders, "user_id", "left_anti")
-                .groupBy("day").agg(F.count("*").alias("feed_only")))
-    joined = feed_day.join(msg_day, "day", "full").join(only_day, "day", "left")
+    joined = feed_day.join(msg_day, "day", "full")
     zero = F.lit(0).cast("long")
     return joined.select(
         "day",

@@ -111,3 +111,16 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = reports.feed_kpis_day(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_audience_has_no_invented_zero_rows(spark):
+    # Made-up events: on the second day every feed user has sent a message.
+    feed = spark.createDataFrame(
+        [(1, "2022-03-01 10:00:00"), (2, "2022-03-01 11:00:00"), (2, "2022-03-02 09:00:00")],
+        "user_id long, ts string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    messages = spark.createDataFrame([(2, "2022-02-27 08:00:00")], "user_id long, ts string") \
+        .withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    got = {(str(r.day), r.variable, r.value) for r in
+           reports.audience_of_days(feed, messages, dt.date(2022, 3, 1), dt.date(2022, 3, 2)).collect()}
+    assert got == {("2022-03-01", "feed_all", 2), ("2022-03-01", "feed_only", 1),
+                   ("2022-03-02", "feed_all", 1)}
