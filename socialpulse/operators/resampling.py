@@ -53,17 +53,16 @@ def draw_with_replacement(spark: SparkSession, units: DataFrame, sides: Sequence
     # Read for the index, its cut points and the sizes: materialized once.
     units = reliable(units.where(F.col(group).isin(arms)))
     indexed = dense_index(units, key, [group], materialize=False)
-    # At most one row per side's group: its number of units.
-    sizes = units.groupBy(group).agg(F.count("*").alias("_m"))
     total = n * replicates
+    h = F.xxhash64(F.lit(seed), F.col("side"), F.col("replicate"), F.col("draw"))
     draws = None
     for label, arm in sides:
+        # The arm's number of units, as a scalar subquery: no join, nothing collected.
+        size = units.where(F.col(group) == arm).agg(F.count("*")).scalar()
         part = spark.range(total).select(
             F.lit(label).alias("side"), F.lit(arm).cast("int").alias(group),
             ((F.col("id") / n).cast("long") + 1).cast("int").alias("replicate"),
             ((F.col("id") % n) + 1).cast("int").alias("draw"))
+        part = part.withColumn("idx", F.when(size > 0, F.pmod(h, size)))
         draws = part if draws is None else draws.unionByName(part)
-    sized = draws.join(F.broadcast(sizes), group)
-    h = F.xxhash64(F.lit(seed), F.col("side"), F.col("replicate"), F.col("draw"))
-    picked = sized.withColumn("idx", F.pmod(h, F.col("_m")))
-    return picked.join(indexed, [group, "idx"]).drop("_m", "idx")
+    return draws.join(indexed, [group, "idx"]).drop("idx")
