@@ -4,7 +4,8 @@ Both event folders are read as file streams with their declared schemas, in
 file order, and unioned so they share one watermark.  Each micro-batch:
 
 1. splits off rows whose 15-minute window already closed (window end at or
-   before the watermark in force) into the late-rows output;
+   before the watermark in force), and rows without an event time, into the
+   late-rows output;
 2. reduces the kept rows to partial counts per (kind, window, user) and
    stores them as that batch's partials, by day of the window;
 3. advances the watermark by the batch's largest event time and emits every
@@ -145,8 +146,13 @@ class MetricsBatch:
         wm = mb.watermark_before(spark, state, batch_id, self.delay)
         start = bucket_15min(F.col("ts"))
         closed = (start + F.expr("INTERVAL 15 MINUTES") <= ntz(wm)) if wm else F.lit(False)
-        marked = batch.withColumns({"window_start": start, "_late": closed})
-        mb.write_batch(marked.where("_late").select(*EVENTS.fieldNames()), f"{state}/late", batch_id)
+        # Rows without an event time belong to no window; they go to the late
+        # output too, split off first because window() drops them.
+        untimed = batch.where(F.col("ts").isNull()).select(*EVENTS.fieldNames())
+        marked = batch.where(F.col("ts").isNotNull()).withColumns({"window_start": start,
+                                                                    "_late": closed})
+        mb.write_batch(marked.where("_late").select(*EVENTS.fieldNames()).unionByName(untimed),
+                       f"{state}/late", batch_id)
         partials = (marked.where(~F.col("_late"))
                     .groupBy("kind", "window_start", "user_id")
                     .agg(F.count("*").alias("rows"),
