@@ -177,3 +177,31 @@ def test_series_tail_judges_like_the_whole_history(spark):
     short = metrics_stream.judge_new_buckets(
         metrics_stream.series_tail(before, 3).unionByName(new), new)
     assert sorted(short.collect()) != sorted(full.collect())
+
+
+def test_asof_join_random_cases_match_brute_force(spark):
+    import random
+
+    rng = random.Random(20220315)
+    day = dt.datetime(2022, 3, 1)
+    for case in range(4):
+        # Made-up rows: few keys and coarse times, so ties and empty spans are common.
+        def when():
+            return None if rng.random() < 0.05 else day + dt.timedelta(hours=rng.randrange(0, 96, 3))
+
+        keys = ["a", "b", None]
+        left_rows = [(rng.choice(keys), when(), i) for i in range(40)]
+        right_rows, seen = [], set()
+        for _ in range(15):
+            k, t = rng.choice(keys), when()
+            if (k, t) not in seen:  # one right row per key and time, as series have
+                seen.add((k, t))
+                right_rows.append((k, t, rng.randrange(100)))
+        left = spark.createDataFrame(left_rows, "k string, ts timestamp_ntz, tag int")
+        right = spark.createDataFrame(right_rows, "k string, ts timestamp_ntz, v int")
+        expected = _asof_by_hand(left_rows, right_rows)
+        for span in (None, "day", "hour"):
+            got = asof_join(left, right, on="ts", by=["k"], span=span).select(
+                "k", "ts", "tag", "matched_ts", "v").collect()
+            assert sorted([tuple(r) for r in got],
+                          key=lambda r: (str(r[0]), str(r[1]), r[2])) == expected, (case, span)
