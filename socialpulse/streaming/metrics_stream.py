@@ -104,12 +104,15 @@ def series_tail(history: DataFrame, buckets: int = TAIL_BUCKETS) -> DataFrame:
     Keeps the last ``buckets`` feed buckets and every messenger bucket from
     the one they align to onward; all of history while it is shorter.
     """
+    # Two scalars read from the few bucket rows of the history.
     feed_ts = history.where(F.col("metric") == "users_feed").select("ts")
-    first_kept = feed_ts.orderBy(F.desc("ts")).limit(buckets).agg(F.min("ts")).scalar()
-    aligned_to = (history.where((F.col("metric") == "messages") & (F.col("ts") <= first_kept))
-                  .agg(F.max("ts")).scalar())
-    lowest = F.least(first_kept, aligned_to)
-    return history.where(lowest.isNull() | (F.col("ts") >= lowest))
+    first_kept = feed_ts.orderBy(F.desc("ts")).limit(buckets).agg(F.min("ts")).first()[0]
+    if first_kept is None:
+        return history
+    aligned_to = (history.where((F.col("metric") == "messages") & (F.col("ts") <= ntz(first_kept)))
+                  .agg(F.max("ts")).first()[0])
+    lowest = min(t for t in (first_kept, aligned_to) if t is not None)
+    return history.where(F.col("ts") >= ntz(lowest))
 
 
 def judge_new_buckets(history: DataFrame, new: DataFrame) -> DataFrame:
@@ -200,7 +203,9 @@ class MetricsBatch:
         emitted = emitted.persist()
         mb.write_batch(emitted.coalesce(1), metrics_table, batch_id)
         if self.outbox_path is not None:
-            history = tail_before().unionByName(emitted).persist()
+            # The tail and this batch's buckets: bounded by the batch's time span,
+            # so one partition, where the windows of judging need no shuffle.
+            history = tail_before().unionByName(emitted).coalesce(1).persist()
             judged = judge_new_buckets(history, emitted).persist()
             mb.write_batch(judged.drop("prev_value", "change", "label").coalesce(1),
                            judged_table, batch_id)
