@@ -226,6 +226,20 @@ def link_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The same columns with one row of each group of near copies, that of the smallest id.
+
+    Texts without words stay.  Rows with the same id and the same words stay once.
+    """
+    sets = F.arrow_udf(lambda texts: pa.array([word_key(word_hashes(t or "")) for t in
+                                               texts.to_pylist()], pa.int64()), "long")
+    kept = written(link_documents(docs, similarity).filter("kept")
+                   .select(F.struct("doc_id", "class_id").alias("kept_row")).distinct(), "kept-documents")
+    rows = docs.select(F.struct("*").alias("own"), F.struct(
+        "doc_id", sets.asNondeterministic()("text").alias("class_id")).alias("kept_row"))
+    return rows.join(kept, "kept_row").dropDuplicates(["kept_row"]).select("own.*")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of all documents with a Jaccard similarity of 0.8 or more."""
     return link_documents(documents(spark, data_dir))
