@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.llm.corpus import documents, written
 from socialpulse.llm.links import join_labels, linked_groups
-from socialpulse.llm.text_codes import BASE, mixed, shingle_hashes, word_hashes
+from socialpulse.llm.text_codes import BASE, mixed, powers, shingle_hashes, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -56,7 +56,8 @@ def prefixes(shingles: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray
 
 def word_key(words: np.ndarray) -> int | None:
     """One hash of all words in order."""
-    return int(shingle_hashes(words, len(words)).view(np.int64)[0]) if len(words) else None
+    total = (words * powers(BASE, len(words))).sum(keepdims=True)
+    return int(mixed(total).view(np.int64)[0]) if len(words) else None
 
 
 def sketcher(similarity: float):
