@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,14 +24,16 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialpulse.llm.corpus import documents
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-REMEMBERED = 700_000
+#: Words that one worker remembers, and texts that it turns into ids at a time.
+REMEMBERED = 500_000
+AT_ONCE = 256
 
 
 @dataclass(eq=False)
@@ -197,7 +199,7 @@ class Decoder:
         for byte, i in enumerate(vocabulary.byte_ids):
             self.parts[i] = bytes([byte])
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the space that encoding puts before a text."""
         text = b"".join(map(self.parts.__getitem__, ids)).decode("utf-8", "replace")
         return text.replace(SPACE, " ").removeprefix(" ")
@@ -209,21 +211,38 @@ def remembered_encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in short arrays, so that few texts and ids are held at a time."""
+    for batch in batches:
+        for at in range(0, max(len(batch), 1), AT_ONCE):
+            yield batch.slice(at, AT_ONCE)
+
+
+def id_lists(ids: list[bytes | None]) -> pa.Array:
+    """Encoded texts as one array of lists."""
+    ends = np.cumsum([0, *(len(i) // 4 if i else 0 for i in ids)], dtype=np.int32)
+    flat = pa.array(np.frombuffer(b"".join(i for i in ids if i), np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([i is None for i in ids], pa.bool_()))
+
+
 def encoder(vocabulary: Vocabulary):
-    """A column function: text to its token ids; null stays null."""
+    """A column function: text to ``token_ids`` and ``restored``, whether they decode to the text.
 
-    @F.arrow_udf("array<int>")
+    For a null text both are null.
+    """
+    @F.arrow_udf("token_ids array<int>, restored boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = remembered_encoder(shared.value)
-        for texts in batches:
-            ids = [None if t is None else words.encode(t) for t in texts.to_pylist()]
-            ends = np.cumsum([0, *(len(i) // 4 if i else 0 for i in ids)], dtype=np.int32)
-            flat = pa.array(np.frombuffer(b"".join(i for i in ids if i), np.int32))
-            yield pa.ListArray.from_arrays(pa.array(ends), flat,
-                                           mask=pa.array([i is None for i in ids]))
+        words, pieces = remembered_encoder(shared.value), Decoder(shared.value)
+        for texts in slices(batches):
+            texts = texts.to_pylist()
+            ids = [None if t is None else words.encode(t) for t in texts]
+            restored = [None if i is None else pieces.decode(array("i", i)) == t
+                        for i, t in zip(ids, texts)]
+            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(restored, pa.bool_())],
+                                             ["token_ids", "restored"])
 
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-    return encode
+    return encode.asNondeterministic()
 
 
 def decoder(vocabulary: Vocabulary):
@@ -232,7 +251,7 @@ def decoder(vocabulary: Vocabulary):
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Decoder(shared.value)
-        for ids in batches:
+        for ids in slices(batches):
             yield pa.array([None if i is None else pieces.decode(i) for i in ids.to_pylist()],
                            pa.string())
 
@@ -247,10 +266,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     own space sign decodes to a plain space there, and ``restored`` is false.  Reads
     ``doc_id`` and ``text`` only; repeated rows are encoded alike.
     """
-    text: Column = F.col("text")
-    return (docs.select("doc_id", "text", encoder(vocabulary)(text).alias("token_ids"))
-            .select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"),
-                    "token_ids", decoder(vocabulary)("token_ids").eqNullSafe(text).alias("restored")))
+    return (docs.select("doc_id", encoder(vocabulary)("text").alias("found"))
+            .select("doc_id", F.coalesce(F.size("found.token_ids"), F.lit(0)).alias("n_tokens"),
+                    "found.*"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
