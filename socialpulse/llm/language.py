@@ -69,7 +69,7 @@ def clustered(vectors: np.ndarray, clusters: int, steps: int = 10) -> np.ndarray
 
 
 def fit_languages(docs: DataFrame, per_language: int = 400, clusters: int = 4,
-                  least: float = 0.05) -> LanguageModel | None:
+                  least: float = 0.03) -> LanguageModel | None:
     """Learns from at most ``per_language`` documents of each ``lang``.
 
     The sample is the rows with the smallest key hashes.  Clustering runs as one task

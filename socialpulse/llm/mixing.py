@@ -22,9 +22,9 @@ HALVINGS = 50
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    """Adds the mixing key of a row, its tokens, its place within the source and its block."""
+    """A row's columns as ``own``, with its mixing key, tokens, place within the source and block."""
     place = F.xxhash64("doc_id", "text")
-    return docs.select("*", F.coalesce("source", F.lit("")).alias("_source"),
+    return docs.select(F.struct("*").alias("own"), F.coalesce("source", F.lit("")).alias("_source"),
                        F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).alias("n_tokens"),
                        place.alias("place"), F.pmod(F.xxhash64(place, F.lit(1)), F.lit(BLOCKS)).alias("block"))
 
@@ -105,29 +105,28 @@ def passes(rows: DataFrame, weights: DataFrame) -> DataFrame:
                    .join(ends, "_source", "left"), "mix-plan")
 
 
-def mix_sources(docs: DataFrame, repeats: float = REPEATS, entropy: float | None = None,
-                budget: float | None = None) -> DataFrame:
-    """The mix: every row as often as its source's budget asks for, with all its columns.
+def mixed_rows(docs: DataFrame, repeats: float = REPEATS, entropy: float | None = None,
+               budget: float | None = None) -> DataFrame:
+    """The mix: every row as often as its source's budget asks for, its columns as ``own``.
 
-    Adds ``n_tokens`` (words), ``epoch`` (the pass, from 0) and ``turn``; training in the
-    order of ``epoch``, ``turn`` reads each pass in blocks of shuffled rows.  A null source
-    is a source of its own.  Rows of sources without any token appear once.
+    Beside them ``n_tokens`` (words), ``epoch`` (the pass, from 0) and ``turn``; training in
+    the order of ``epoch``, ``turn`` reads each pass in blocks of shuffled rows.  Reads
+    ``doc_id``, ``text`` and ``source``.  A null source is a source of its own, a null text
+    has no tokens.  Rows of sources without any token appear once.
     """
-    taken = [c for c in ("n_tokens", "epoch", "turn") if c in docs.columns]
-    rows = placed(docs.drop(*taken))
+    rows = placed(docs)
     slim = written(rows.select("_source", "n_tokens", "place", "block"), "mix-rows")
     plan = passes(slim, source_weights(slim, repeats, entropy, budget))
     now = turn(F.col("whole"))
     more = (now < F.col("last_turn")) | ((now == F.col("last_turn")) & (F.col("place") <= F.col("last_place")))
     copies = F.coalesce(F.col("whole") + F.coalesce(more, F.lit(False)).cast("long"), F.lit(1))
-    own = [c for c in docs.columns if c not in taken]
     return (rows.join(plan, "_source", "left").withColumn("copies", copies).filter("copies > 0")
-            .select(*own, "n_tokens", "_source", "block",
+            .select("own", "n_tokens", "_source", "block",
                     F.explode(F.sequence(F.lit(0), (F.col("copies") - 1).cast("int"))).alias("epoch"))
-            .select(*own, "n_tokens", "epoch", turn(F.col("epoch")).alias("turn")))
+            .select("own", "n_tokens", "epoch", turn(F.col("epoch")).alias("turn")))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents' sources, by id."""
-    return (mix_sources(documents(spark, data_dir).select("doc_id", "text", "source"))
-            .select("doc_id", "source", "n_tokens", "epoch", "turn"))
+    return (mixed_rows(documents(spark, data_dir).select("doc_id", "text", "source"))
+            .select("own.doc_id", "own.source", "n_tokens", "epoch", "turn"))
