@@ -35,9 +35,14 @@ def floor_15min(value: dt.datetime) -> dt.datetime:
                          second=0, microsecond=0)
 
 
-def on_days(ts: Column, first: dt.date, last: dt.date) -> Column:
-    """``ts`` falls on a calendar day in [first, last], as a raw range."""
-    return (ts >= ntz(first)) & (ts < ntz(last + dt.timedelta(days=1)))
+def on_days(ts: Column, first: dt.date | None, last: dt.date | None) -> Column:
+    """``ts`` falls on a calendar day in [first, last], as a raw range; a null end is open."""
+    inside = F.lit(True)
+    if first is not None:
+        inside = inside & (ts >= ntz(first))
+    if last is not None:
+        inside = inside & (ts < ntz(last + dt.timedelta(days=1)))
+    return inside
 
 
 def bucket_15min(ts: Column) -> Column:
@@ -65,7 +70,9 @@ def relative_drop(current: Column, previous: Column) -> Column:
 
 def change_label(change: Column) -> Column:
     """Render a drop as '- p%' when positive, else '+ p%', p = |change*100| to 2 places."""
-    pct = F.concat(F.round(F.abs(change * 100.0), 2).cast("string"), F.lit("%"))
+    # As a decimal, so that a very large change is not written with an exponent.
+    places = F.round(F.abs(change * 100.0), 2).cast("decimal(38,2)").cast("string")
+    pct = F.concat(F.regexp_replace(places, "0$", ""), F.lit("%"))
     return (F.when(change.isNull(), F.lit(None).cast("string"))
             .when(change > 0, F.concat(F.lit("- "), pct))
             .otherwise(F.concat(F.lit("+ "), pct)))

@@ -1,7 +1,7 @@
-"""Histograms on shared bins, per group.
+"""Histograms per group, on bins shared by all groups or on each group's own.
 
-The bin edges come from the minimum and maximum over all groups together
-(one scalar subquery), so the groups are comparable bin by bin.
+Shared edges come from the minimum and maximum over all groups together (one
+scalar subquery), so the groups are comparable bin by bin.
 """
 
 from __future__ import annotations
@@ -27,3 +27,20 @@ def shared_bins(df: DataFrame, value: str, group: str, bins: int = 30) -> DataFr
     counts = binned.groupBy(group, "bin").agg(F.count("*").alias("users"))
     return counts.select(group, "bin", (lo + (F.col("bin") - 1) * width).alias("bin_low"),
                          (lo + F.col("bin") * width).alias("bin_high"), "users")
+
+
+def own_bins(df: DataFrame, value: str, group: str, bins: int = 30) -> DataFrame:
+    """Rows (group, bin 1..k, bin_low, bin_high, n), each group between its own extremes.
+
+    Bins are cut as in ``shared_bins``; nulls are left out.
+    """
+    present = df.where(F.col(value).isNotNull())
+    ends = present.groupBy(group).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    place = F.floor(F.try_divide(F.col(value) - F.col("lo"), width)).cast("int") + 1
+    place = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(place, F.lit(bins)))
+    return (present.join(ends, group)
+            .groupBy(group, "lo", "hi", place.alias("bin"))
+            .agg(F.count("*").alias("n"))
+            .select(group, "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
+                    (F.col("lo") + F.col("bin") * width).alias("bin_high"), "n"))

@@ -24,7 +24,7 @@ COUNTERS = ("views", "likes", "messages_received", "messages_sent",
 
 
 def _on(df: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
-    if first is None or last is None:
+    if first is None and last is None:
         return df
     return df.where(on_days(F.col("ts"), first, last))
 
@@ -148,8 +148,15 @@ def user_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hll_log_k(relative_error: float) -> int:
-    """Sketch size for a relative standard error (HLL error is about 1.04 / sqrt(K))."""
-    return min(21, max(4, math.ceil(math.log2((1.04 / relative_error) ** 2))))
+    """Sketch size for a relative standard error (HLL error is about 1.04 / sqrt(K)).
+
+    At least 2**10 slots, with which counts up to 50 come out exact.  An error that the
+    largest sketch cannot reach is refused.
+    """
+    log_k = math.ceil(math.log2((1.04 / relative_error) ** 2))
+    if log_k > 21:
+        raise ValueError(f"a relative error of {relative_error} needs more than 2**21 slots")
+    return max(10, log_k)
 
 
 def contacts_per_sender(messages: DataFrame, day: dt.date,

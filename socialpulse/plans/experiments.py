@@ -24,10 +24,6 @@ from socialpulse.sources import tables
 
 METHODS = ("welch_ctr", "mann_whitney_ctr", "welch_buckets", "mann_whitney_buckets",
            "welch_smoothed", "welch_linearized")
-# The (experiment, arm, day) rows are joined to events through a broadcast
-# only when there are at most this many; beyond it the join is shuffled on
-# (arm, day).
-MAX_BROADCAST_ARM_DAYS = 200_000
 
 
 def units_of(feed: DataFrame, first: dt.date, last: dt.date, arms: Sequence[int]) -> DataFrame:
@@ -240,6 +236,17 @@ def poisson_bootstrap(spark: SparkSession, data_dir: str, first: dt.date = param
                                         replicates, seed)
 
 
+def bootstrap_histogram_by_arm(spark: SparkSession, data_dir: str,
+                               first: dt.date = params.AB_FIRST_DAY,
+                               last: dt.date = params.AB_LAST_DAY,
+                               arms: Sequence[int] = (params.AB_CONTROL, params.AB_TREATMENT),
+                               replicates: int = 2000, seed: int = params.DEFAULT_SEED,
+                               bins: int = 30) -> DataFrame:
+    """Distribution of each arm's bootstrap replicates, to see how far apart the arms lie."""
+    reps = reliable(poisson_bootstrap(spark, data_dir, first, last, arms, replicates, seed))
+    return histogram.own_bins(reps, "ctr", "exp_group", bins).withColumnRenamed("n", "replicates")
+
+
 def compare_replicates(reps: DataFrame, control: int, treatment: int,
                        replicates: int) -> DataFrame:
     """t-statistic on two sets of replicate CTRs and the 95% percentile interval of their difference.
@@ -285,13 +292,15 @@ def resampled_split_check(spark: SparkSession, units: DataFrame, sides, n: int,
     drawn = resampling.draw_with_replacement(spark, units, sides, n, replicates, seed)
     first_side = sides[0][0]
     tests = two_sample.welch(drawn, "ctr", F.col("side") == first_side, by=["replicate"])
-    binned = tests.select(F.least(F.floor(F.col("p_value") * bins), F.lit(bins - 1))
-                          .cast("int").alias("bin"), "p_value")
+    # A replicate without a p-value (a side without spread) counts, but falls in no bin.
+    last = F.least(F.floor(F.col("p_value") * bins), F.lit(bins - 1)).cast("int")
+    binned = tests.select(F.when(F.col("p_value").isNotNull(), last).alias("bin"), "p_value")
     per_bin = binned.groupBy("bin").agg(F.count("*").alias("n"),
                                         F.count_if(F.col("p_value") <= alpha).alias("hits"))
     totals = per_bin.agg(F.sum("n").cast("long").alias("replicates"),
                          (100.0 * F.sum("hits") / F.sum("n")).alias("share_pct"),
-                         F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_counts"))
+                         F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "n"))))
+                         .alias("_counts"))
     p_bins = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)),
                          lambda i: F.coalesce(F.element_at(F.col("_counts"), i), F.lit(0).cast("long")))
     return totals.select("replicates", "share_pct", p_bins.alias("p_bins"))
@@ -319,35 +328,26 @@ def aa_self_check(spark: SparkSession, data_dir: str, first: dt.date = params.AA
 # --- all tests of every experiment ----------------------------------------------------
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame,
-                     broadcast: bool | None = None) -> DataFrame:
+def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Units of every experiment over its own period and its two arms.
 
-    Experiments expand to one row per (experiment, arm, day); events join on
-    (arm, day).  The expansion is broadcast when it has at most
-    ``MAX_BROADCAST_ARM_DAYS`` rows (counted with a bounded limit unless
-    ``broadcast`` says), otherwise the join is shuffled on (arm, day), never
-    on the handful of arm values alone.  Events outside the span from the
-    first start to the last end are filtered at the scan.
+    Events are summed to one row per (arm, day, user) before the experiments, one row per
+    (experiment, arm, day), join them, so the join's size follows users and not events.
+    Events outside the span from the first start to the last end are filtered at the scan.
     """
     arm_days = experiments.select(
         "experiment_id", "control_group", "treatment_group",
         F.explode(F.array("control_group", "treatment_group")).alias("exp_group"),
         F.explode(F.sequence("start_date", "end_date")).alias("day")) \
         .dropDuplicates(["experiment_id", "exp_group", "day"])
-    if broadcast is None:
-        broadcast = arm_days.limit(MAX_BROADCAST_ARM_DAYS + 1).count() <= MAX_BROADCAST_ARM_DAYS
-    if broadcast:
-        arm_days = F.broadcast(arm_days)
     # One row of two dates: literal bounds the scan can skip row groups with.
     first, last = experiments.agg(F.min("start_date"), F.max("end_date")).first()
-    if first is not None and last is not None:
-        feed = feed.where(on_days(F.col("ts"), first, last))
-    events = feed.withColumn("day", F.to_date("ts"))
-    joined = events.join(arm_days, ["exp_group", "day"])
-    return (joined.groupBy("experiment_id", "control_group", "treatment_group", "exp_group",
-                           "user_id")
-            .agg(count_action("like").alias("likes"), count_action("view").alias("views"))
+    user_days = (feed.where(on_days(F.col("ts"), first, last))
+                 .groupBy("exp_group", F.to_date("ts").alias("day"), "user_id")
+                 .agg(count_action("like").alias("likes"), count_action("view").alias("views")))
+    return (user_days.join(arm_days, ["exp_group", "day"])
+            .groupBy("experiment_id", "control_group", "treatment_group", "exp_group", "user_id")
+            .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
             .withColumn("ctr", ratio("likes", "views")))
 
 
@@ -383,9 +383,18 @@ def all_experiment_tests(units: DataFrame, buckets: int = 50, alpha: float = 5.0
     return out
 
 
+def report_of(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """One row per experiment and method; without events its sizes are 0 and its results null."""
+    # The unit table feeds six tests: materialize it once in the checkpoint folder.
+    tests = all_experiment_tests(reliable(experiment_units(feed, experiments)))
+    methods = F.explode(F.array(*map(F.lit, METHODS))).alias("method")
+    return (experiments.select("experiment_id").distinct().select("experiment_id", methods)
+            .join(tests, ["experiment_id", "method"], "left")
+            .select("experiment_id", "method", *[F.coalesce(n, F.lit(0)).cast("long").alias(n)
+                                                 for n in ("n_control", "n_treatment")],
+                    "statistic", "p_value"))
+
+
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deterministic test for every listed experiment over its own period and arms."""
-    units = experiment_units(tables.feed_actions(spark, data_dir),
-                             tables.ab_experiments(spark, data_dir))
-    # The unit table feeds six tests: materialize it once in the checkpoint folder.
-    return all_experiment_tests(reliable(units))
+    return report_of(tables.feed_actions(spark, data_dir), tables.ab_experiments(spark, data_dir))

@@ -54,7 +54,7 @@ def feed_daily_report(spark: SparkSession, data_dir: str, outbox_path: str, char
     feed = tables.feed_actions(spark, data_dir)
     kpis = reports.kpis_of_day(feed, params.previous_day(as_of)).withColumn("text", feed_report_text())
     kpis = kpis.persist()
-    outbox.publish(spark, outbox_path, kpis.select(*_report_row(as_of, F.col("text"))))
+    outbox.publish_report(spark, outbox_path, kpis.select(*_report_row(as_of, F.col("text"))))
     first, last = reports.week_before(as_of)
     (reports.kpis_by_day(feed, first, last).coalesce(1)
      .write.parquet(run_folder(chart_dir, "feed_kpis_week")))
@@ -97,20 +97,22 @@ def top_posts_csv(spark: SparkSession, feed: DataFrame, folder: str,
     return spark.read.schema(TOP_POSTS_CSV).option("header", True).csv(target).orderBy("rank")
 
 
+def newest_run_folder(spark: SparkSession, base: str, name: str) -> str:
+    """The newest run folder of the output ``name``, also if it holds no rows."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "part-*").load(f"{base.rstrip('/')}/{name}"))
+    return files.agg(F.max(F.regexp_extract("path", "^(.*/run=[^/]+)/", 1))).first()[0]
+
+
 def latest_run(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The rows of the newest run folder of the Parquet output ``name`` under ``base``."""
-    runs = spark.read.parquet(f"{base.rstrip('/')}/{name}")
-    newest = runs.agg(F.max("run")).scalar()
-    return runs.where(F.col("run") == newest).drop("run")
+    """The rows of the newest run of the Parquet output ``name`` under ``base``."""
+    return spark.read.parquet(newest_run_folder(spark, base, name))
 
 
 def latest_top_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the newest top-posts CSV written under ``folder``."""
-    files = (spark.read.schema(TOP_POSTS_CSV).option("header", True)
-             .option("recursiveFileLookup", True).csv(folder)
-             .withColumn("_file", F.col("_metadata.file_path")))
-    newest = files.agg(F.max("_file")).scalar()
-    return files.where(F.col("_file") == newest).drop("_file").orderBy("rank")
+    return (spark.read.schema(TOP_POSTS_CSV).option("header", True)
+            .csv(newest_run_folder(spark, folder, "top_posts")).orderBy("rank"))
 
 
 def top_posts_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None,
@@ -132,7 +134,7 @@ def services_daily_report(spark: SparkSession, data_dir: str, outbox_path: str,
     day = params.previous_day(as_of)
     changes = reports.service_changes_of_day(feed, messages, day).persist()
     text = services_report_text(changes, day).persist()
-    outbox.publish(spark, outbox_path, text.select(*_report_row(as_of, F.col("text"))))
+    outbox.publish_report(spark, outbox_path, text.select(*_report_row(as_of, F.col("text"))))
     first, last = reports.week_before(as_of)
     (reports.audience_of_days(feed, messages, first, last).coalesce(1)
      .write.parquet(run_folder(chart_dir, "audience_by_day")))

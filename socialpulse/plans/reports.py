@@ -38,7 +38,7 @@ def kpis_of_day(feed: DataFrame, day: dt.date) -> DataFrame:
 def kpis_by_day(feed: DataFrame, first: dt.date | None = None,
                 last: dt.date | None = None) -> DataFrame:
     """Feed KPIs per calendar day in [first, last] (all days if unbounded)."""
-    if first is not None and last is not None:
+    if first is not None or last is not None:
         feed = feed.where(on_days(F.col("ts"), first, last))
     return (feed.groupBy(F.to_date("ts").alias("day"))
             .agg(*_kpi_columns())
