@@ -14,7 +14,7 @@ def groups(linked: np.ndarray) -> np.ndarray:
     """Number of the first item that each item reaches."""
     first = np.arange(len(linked))
     while True:
-        lower = np.array([min(first[i], first[linked[i]].min(initial=len(first))) for i in first * 0 + np.arange(len(first))])
+        lower = np.array([min(first[i], first[linked[i]].min(initial=len(first))) for i in range(len(first))])
         if (lower == first).all():
             return first
         first = lower
