@@ -34,14 +34,15 @@ def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Dat
     """At most ``per_label`` distinct keys of each label, those with the smallest hashes.
 
     One label may hold most rows, so each label is first thinned to about twice its limit
-    by hash; only what remains is ranked.
+    by hash; only what remains is ranked.  The counts are broadcast, one row per label, so
+    that rows are thinned before they are dealt by label.
     """
     keys = (rows.filter(F.col(key).isNotNull() & F.col(label).isNotNull())
             .groupBy(key).agg(F.max(label).alias(label)))
     counts = keys.groupBy(label).agg(F.count("*").alias("_count"))
     place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
     first = Window.partitionBy(label).orderBy("_place", key)
-    return (keys.join(counts, label).withColumn("_place", place)
+    return (keys.join(F.broadcast(counts), label).withColumn("_place", place)
             .filter(F.col("_place") * F.col("_count") <= 2.0 * max(per_label, 50) * (1 << 30))
             .withColumn("_rank", F.row_number().over(first))
             .filter(F.col("_rank") <= per_label).select(key, label))
