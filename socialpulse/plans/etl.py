@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,21 +197,34 @@ def load_day(spark: SparkSession, data_dir: str, table_path: str,
     Creates the table if absent and returns its full contents after the run.
     """
     d = _day(as_of, day)
-    rows = demographic_summary_of_days(tables.feed_actions(spark, data_dir),
-                                       tables.message_actions(spark, data_dir), d, d)
-    summary_table.append_missing_days(spark, table_path, rows)
-    return summary_table.read_summary_table(spark, table_path)
+    return backfill(spark, data_dir, table_path, d, d)
+
+
+def summary_of_ranges(feed: DataFrame, messages: DataFrame,
+                      ranges: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """The summary rows of the days in any of ``ranges``; events of other days are not read."""
+    wanted = reduce(or_, [on_days(F.col("ts"), first, last) for first, last in ranges])
+    return demographic_summary_of_days(feed.where(wanted), messages.where(wanted))
 
 
 def backfill(spark: SparkSession, data_dir: str, table_path: str,
              first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Load every day of [first, last] (default: all event days) that has no row yet.
 
-    All missing days are computed in one plan and appended in one commit.
+    All missing days are computed in one plan, which reads only their events, and
+    appended in one commit.
     """
-    rows = demographic_summary_of_days(tables.feed_actions(spark, data_dir),
-                                       tables.message_actions(spark, data_dir), first, last)
-    summary_table.append_missing_days(spark, table_path, rows)
+    summary_table.create_summary_table(spark, table_path)
+    feed = tables.feed_actions(spark, data_dir)
+    if first is None or last is None:
+        # Only days with feed events can have rows.
+        begin, end = feed.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
+        first, last = first or begin, last or end
+    missing = (summary_table.missing_ranges(spark, table_path, first, last)
+               if first and last else [])
+    if missing:
+        summary_table.append_missing_days(spark, table_path, summary_of_ranges(
+            feed, tables.message_actions(spark, data_dir), missing))
     return summary_table.read_summary_table(spark, table_path)
 
 

@@ -32,6 +32,19 @@ def loaded_days(summary: DataFrame) -> DataFrame:
                                              F.sum("views").cast("long").alias("views"))
 
 
+def missing_ranges(spark: SparkSession, path: str, first: dt.date, last: dt.date
+                   ) -> list[tuple[dt.date, dt.date]]:
+    """The runs of days in [first, last] without any row."""
+    present = (read_summary_table(spark, path).where(F.col("event_date").between(first, last))
+               .select("event_date").distinct().orderBy("event_date").collect())
+    gaps, day = [], dt.timedelta(days=1)
+    for (loaded,) in present:
+        if first < loaded:
+            gaps.append((first, loaded - day))
+        first = loaded + day
+    return gaps + [(first, last)] if first <= last else gaps
+
+
 def append_missing_days(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Append the rows of every day the table does not hold yet, in one commit."""
     create_summary_table(spark, path)

@@ -72,13 +72,12 @@ class IngestBatch:
             # Rows at or after the watermark can only repeat rows of the days
             # from the watermark's day on: read those day folders alone.
             last = max(wm, max_ts or wm).date()
-            days = [wm.date() + dt.timedelta(days=i) for i in range((last - wm.date()).days + 1)]
-            written = (mb.read_days(spark, table, TYPED, "event_date", days)
+            written = (mb.read_days(spark, table, TYPED, "event_date", wm.date(), last)
                        .where((F.col("batch_id") < batch_id) & (F.col("ts") >= ntz(wm))))
         same = [fresh[c].eqNullSafe(written[c]) for c in tables.FEED_COLUMNS]
         new = fresh.join(written, same, "left_anti")
         mb.write_by_day(new.withColumn("event_date", F.to_date("ts")), table, batch_id, "event_date")
-        mb.record_mark(spark, state, batch_id, max_ts)
+        mb.record_marks(spark, state, batch_id, {"feed": max_ts})
 
 
 def run(spark: SparkSession, feed_dir: str, state: str, delay: dt.timedelta = DEFAULT_DELAY,

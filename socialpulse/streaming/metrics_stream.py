@@ -1,14 +1,16 @@
 """Streaming 15-minute metrics and alerts over arriving feed and message files.
 
 Both event folders are read as file streams with their declared schemas, in
-file order, and unioned so they share one watermark.  Each micro-batch:
+file order, and unioned.  The watermark follows the source that is behind, so
+files of one source may cover less time than those of the other.  Each
+micro-batch:
 
 1. splits off rows whose 15-minute window already closed (window end at or
    before the watermark in force), and rows without an event time, into the
    late-rows output;
 2. reduces the kept rows to partial counts per (kind, window, user) and
    stores them as that batch's partials, by day of the window;
-3. advances the watermark by the batch's largest event time and emits every
+3. advances the watermark by the batch's largest event times and emits every
    window that closes now, aggregating its partials once: distinct users are
    the distinct user rows of the partials, counts are their sums.  Only the
    day folders of the closing windows are read;
@@ -40,6 +42,7 @@ from socialpulse.streaming import microbatch as mb
 
 WINDOW = dt.timedelta(minutes=15)
 DEFAULT_DELAY = dt.timedelta(hours=1)
+KINDS = ("feed", "message")
 
 # Feed buckets kept in the series tail: the rolling frames of the newest
 # bucket reach back n + n // 2 buckets for each band, and the change label
@@ -163,15 +166,16 @@ class MetricsBatch:
                          F.count_if(F.col("action") == "like").alias("likes"))
                     .withColumn("window_day", F.to_date("window_start")))
         mb.write_by_day(partials, f"{state}/partials", batch_id, "window_day")
-        max_ts = batch.agg(F.max("ts")).first()[0]
-        new_wm = max([w for w in (wm, max_ts - self.delay if max_ts else None) if w], default=None)
+        latest = dict.fromkeys(KINDS) | {
+            r.kind: r.ts for r in batch.groupBy("kind").agg(F.max("ts").alias("ts")).collect()}
+        new_wm = mb.watermark(mb.advanced(mb.marks_before(spark, state, batch_id), latest), self.delay)
         if new_wm is not None and (wm is None or new_wm > wm):
             emitted = window_metrics(self._partials_closing(spark, wm, new_wm, batch_id))
         else:
             emitted = spark.createDataFrame([], METRICS)
         self._emit(spark, emitted, f"{state}/metrics", f"{state}/judged", batch_id,
                    lambda: self._tail_before(spark, batch_id), f"{state}/tail")
-        mb.record_mark(spark, state, batch_id, max_ts)
+        mb.record_marks(spark, state, batch_id, latest)
 
     def _partials_closing(self, spark: SparkSession, wm: dt.datetime | None,
                           new_wm: dt.datetime, batch_id: int) -> DataFrame:
@@ -180,10 +184,8 @@ class MetricsBatch:
         if wm is None:
             stored = mb.read_batches(spark, table, PARTIALS_BY_DAY, before=batch_id + 1)
         else:
-            first, last = (wm - WINDOW).date(), (new_wm - WINDOW).date()
-            days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-            stored = mb.read_days(spark, table, PARTIALS, "window_day", days) \
-                .where(F.col("batch_id") <= batch_id)
+            stored = mb.read_days(spark, table, PARTIALS, "window_day", (wm - WINDOW).date(),
+                                  (new_wm - WINDOW).date()).where(F.col("batch_id") <= batch_id)
         return stored.where(_closing(wm, new_wm))
 
     def _tail_before(self, spark: SparkSession, batch_id: int) -> DataFrame:

@@ -4,10 +4,12 @@ Every attempt at a micro-batch writes its outputs to a new folder
 ``<table>/batch_id=<N>/attempt=<time>-<id>`` and deletes nothing.  Readers
 keep the newest attempt of each batch: Spark starts batch N+1 only after an
 attempt at N finished, and a replay of N recomputes the same rows, so the
-newest attempt is complete and a batch never counts twice.  A batch records last (its mark) the largest
-event time seen so far, its own and every earlier batch's; the watermark of
-batch N is the mark of batch N-1 minus the delay, the rule Spark's own
-watermark follows.  Batch ids are consecutive, so batch N reads one small
+newest attempt is complete and a batch never counts twice.  A batch records last (its marks) the largest
+event time seen so far in each source, its own and every earlier batch's.  The
+watermark of batch N is the smallest mark of batch N-1 minus the delay, so a
+source whose files cover less time than another's loses no row; until every
+source has delivered a row there is no watermark.  Spark's own watermark over
+several sources follows the same rule.  Batch ids are consecutive, so batch N reads one small
 file by its path, however long the stream has run.  Keeping the watermark
 here lets a job route rows behind it to a late-rows output instead of
 dropping them silently.
@@ -18,12 +20,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-MARKS = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
+MARKS = T.StructType([T.StructField("source", T.StringType()),
+                      T.StructField("max_ts", T.TimestampNTZType())])
+
+# Source name to the largest event time seen in it, None if it had no row yet.
+Marks = dict[str, dt.datetime | None]
 
 
 def batch_path(table: str, batch_id: int) -> str:
@@ -78,34 +84,21 @@ def write_by_day(df: DataFrame, table: str, batch_id: int, day: str) -> None:
 
 
 def read_days(spark: SparkSession, table: str, schema: T.StructType, day: str,
-              days: list[dt.date]) -> DataFrame:
-    """Rows of the listed day folders of a ``write_by_day`` table, with ``day`` and batch_id."""
-    full = T.StructType(list(schema.fields) + [T.StructField(day, T.DateType()),
-                                               T.StructField("batch_id", T.LongType()),
-                                               T.StructField("attempt", T.StringType())])
-    parts = []
-    for d in days:
-        try:
-            df = (spark.read.schema(full).option("basePath", table)
-                  .parquet(f"{table.rstrip('/')}/{day}={d.isoformat()}"))
-            df.schema
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            continue
-        parts.append(df)
-    if not parts:
-        return spark.createDataFrame([], full).drop("attempt")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return newest_attempts(out)
+              first: dt.date, last: dt.date) -> DataFrame:
+    """Rows of the days in [first, last] of a ``write_by_day`` table, with ``day`` and batch_id.
+
+    The bounds are a partition filter: folders of other days are not opened.
+    """
+    by_day = T.StructType(list(schema.fields) + [T.StructField(day, T.DateType())])
+    return read_batches(spark, table, by_day, only=F.col(day).between(first, last))
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
+                 before: int | None = None, only: Column | None = None) -> DataFrame:
     """All batches of ``table`` (only those before ``before`` if given); empty if none yet.
 
+    ``only`` is a condition on the partition columns.
+
     ``schema`` holds the data columns and any partition columns above
     batch_id (a ``write_by_day`` day); batch_id is added.
     """
@@ -120,6 +113,8 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
         return spark.createDataFrame([], full).drop("attempt")
     if before is not None:
         df = df.where(F.col("batch_id") < before)
+    if only is not None:
+        df = df.where(only)
     return newest_attempts(df)
 
 
@@ -139,25 +134,38 @@ def watermark_before(spark: SparkSession, state: str, batch_id: int | None,
                      delay: dt.timedelta) -> dt.datetime | None:
     """Watermark in force for ``batch_id`` (after every batch if None).
 
-    It is the largest event time of the earlier batches minus ``delay``, or
-    the end of time once the input was declared finished.
+    It follows from the marks of the earlier batches, or is the end of time
+    once the input was declared finished.
     """
     if is_closed(spark, state):
         return END_OF_INPUT
-    latest = _mark_before(spark, state, batch_id)
-    return None if latest is None else latest - delay
+    return watermark(marks_before(spark, state, batch_id), delay)
 
 
-def _mark_before(spark: SparkSession, state: str, batch_id: int | None) -> dt.datetime | None:
-    """Largest event time of the batches before ``batch_id`` (of all batches if None)."""
-    if batch_id == 0:
+def watermark(marks: Marks, delay: dt.timedelta) -> dt.datetime | None:
+    """The smallest mark minus ``delay``; None while any source has no mark."""
+    if not marks or None in marks.values():
         return None
+    return min(marks.values()) - delay
+
+
+def advanced(marks: Marks, latest: Marks) -> Marks:
+    """``marks`` moved on to the event times in ``latest`` that are larger."""
+    return {source: max([t for t in (marks.get(source), latest.get(source)) if t], default=None)
+            for source in marks | latest}
+
+
+def marks_before(spark: SparkSession, state: str, batch_id: int | None) -> Marks:
+    """Each source's largest event time before ``batch_id`` (over all batches if None)."""
+    if batch_id == 0:
+        return {}
     if batch_id is not None:
         previous = read_batch(spark, f"{state}/marks", batch_id - 1, MARKS)
         if previous is not None:
-            return previous.agg(F.max("max_ts")).first()[0]
+            return {r.source: r.max_ts for r in previous.collect()}
     marks = read_batches(spark, f"{state}/marks", MARKS, before=batch_id)
-    return marks.agg(F.max("max_ts")).first()[0]
+    return {r.source: r.max_ts for r in marks.groupBy("source").agg(F.max("max_ts").alias("max_ts"))
+            .collect()}
 
 
 def last_batch(spark: SparkSession, state: str) -> int | None:
@@ -165,14 +173,16 @@ def last_batch(spark: SparkSession, state: str) -> int | None:
     return read_batches(spark, f"{state}/marks", MARKS).agg(F.max("batch_id")).first()[0]
 
 
-def record_mark(spark: SparkSession, state: str, batch_id: int, max_ts: dt.datetime | None) -> None:
-    """Record the largest event time so far; written last, after the batch's outputs."""
-    before = _mark_before(spark, state, batch_id)
-    mark = max([t for t in (before, max_ts) if t is not None], default=None)
-    write_batch(spark.createDataFrame([(mark,)], MARKS).coalesce(1), f"{state}/marks", batch_id)
+def record_marks(spark: SparkSession, state: str, batch_id: int, latest: Marks) -> None:
+    """Record each source's largest event time so far; written last, after the batch's outputs.
+
+    ``latest`` has this batch's times, None for a source without rows.
+    """
+    marks = advanced(marks_before(spark, state, batch_id), latest)
+    write_batch(spark.createDataFrame(list(marks.items()), MARKS).coalesce(1), f"{state}/marks", batch_id)
 
 
 def record_closed(spark: SparkSession, state: str) -> None:
     """Mark the input as finished; written last, after the closing outputs."""
-    write_batch(spark.createDataFrame([(END_OF_INPUT,)], MARKS).coalesce(1),
+    write_batch(spark.createDataFrame([(None, END_OF_INPUT)], MARKS).coalesce(1),
                 f"{closed_path(state)}/marks", 0)

@@ -160,3 +160,30 @@ def test_repair_replaces_days(spark, sf001, summary_path):
     emptied = etl.repair(spark, sf001, summary_path, [dt.date(2022, 2, 19)])
     assert emptied.where(F.col("event_date") == dt.date(2022, 2, 19)).count() == 0
     assert emptied.where(F.col("event_date") == dt.date(2022, 2, 20)).count() > 0
+
+
+def test_missing_ranges_are_the_gaps_between_loaded_days(spark, tmp_path):
+    path = str(tmp_path / "summary")
+
+    def day(n):
+        return dt.date(2022, 3, n)
+
+    summary_table.create_summary_table(spark, path)
+    assert summary_table.missing_ranges(spark, path, day(1), day(9)) == [(day(1), day(9))]
+    rows = [(day(n), 1, "0-17", "iOS", 1, 1, 1, 1, 1, 1) for n in (1, 4, 5, 12)]
+    summary_table.append_missing_days(spark, path, spark.createDataFrame(rows, tables.SUMMARY))
+    assert summary_table.missing_ranges(spark, path, day(1), day(9)) == [
+        (day(2), day(3)), (day(6), day(9))]
+    assert summary_table.missing_ranges(spark, path, day(4), day(5)) == []
+
+
+def test_backfill_reads_only_events_of_missing_days(spark, sf0001):
+    feed, messages = tables.feed_actions(spark, sf0001), tables.message_actions(spark, sf0001)
+    first, last = dt.date(2022, 3, 5), dt.date(2022, 3, 6)
+    rows = etl.summary_of_ranges(feed, messages, [(first, first), (last, last)])
+    plan = rows._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and all("2022-03-05" in line for line in pushed)
+    assert sorted(rows.collect()) == sorted(
+        etl.demographic_summary_of_days(feed, messages, first, last).collect())

@@ -33,7 +33,7 @@ def test_day_layout_reads_listed_days_and_newest_attempt(spark, tmp_path):
     mb.write_by_day(spark.createDataFrame([("a", 1, d1), ("b", 1, d2)], day_rows), table, 0, "day")
     mb.write_by_day(spark.createDataFrame([("a", 2, d1), ("b", 2, d2)], day_rows), table, 0, "day")
     mb.write_by_day(spark.createDataFrame([("c", 3, d2)], day_rows), table, 1, "day")
-    got = mb.read_days(spark, table, ROWS, "day", [d2, dt.date(2022, 3, 5)])
+    got = mb.read_days(spark, table, ROWS, "day", d2, dt.date(2022, 3, 5))
     assert sorted((r.k, r.v, r.batch_id) for r in got.collect()) == [("b", 2, 0), ("c", 3, 1)]
     every = mb.read_batches(spark, table, day_rows)
     assert sorted((r.k, r.v) for r in every.collect()) == [("a", 2), ("b", 2), ("c", 3)]
@@ -43,11 +43,22 @@ def test_watermark_marks_carry_the_running_maximum(spark, tmp_path):
     state = str(tmp_path / "s")
     hour = dt.timedelta(hours=1)
     t0 = dt.datetime(2022, 3, 1, 12)
-    mb.record_mark(spark, state, 0, t0)
-    mb.record_mark(spark, state, 1, t0 - 5 * hour)
-    mb.record_mark(spark, state, 2, None)
+    mb.record_marks(spark, state, 0, {"feed": t0})
+    mb.record_marks(spark, state, 1, {"feed": t0 - 5 * hour})
+    mb.record_marks(spark, state, 2, {"feed": None})
     assert mb.watermark_before(spark, state, 0, hour) is None
     assert mb.watermark_before(spark, state, 2, hour) == t0 - hour
     assert mb.watermark_before(spark, state, 3, hour) == t0 - hour
     assert mb.watermark_before(spark, state, None, hour) == t0 - hour
     assert mb.last_batch(spark, state) == 2
+
+
+def test_watermark_waits_for_the_source_behind():
+    hour = dt.timedelta(hours=1)
+    noon = dt.datetime(2022, 3, 1, 12)
+    marks = mb.advanced({}, {"feed": noon, "message": None})
+    assert mb.watermark(marks, hour) is None
+    marks = mb.advanced(marks, {"feed": None, "message": noon - 6 * hour})
+    assert marks == {"feed": noon, "message": noon - 6 * hour}
+    assert mb.watermark(marks, hour) == noon - 7 * hour
+    assert mb.watermark({}, hour) is None

@@ -51,3 +51,24 @@ def test_rows_without_time_and_late_rows_go_to_the_late_output(spark, tmp_path):
     assert late == {("feed", 4), ("feed", 5)}
     views = metrics_stream.emitted_metrics(spark, state).where(F.col("metric") == "views")
     assert views.agg(F.sum("value")).first()[0] == 2.0
+
+
+def test_sources_with_files_of_different_spans_lose_no_row(spark, tmp_path):
+    # Made-up arrivals: each feed file covers a day, each message file half a day.
+    start, hour = dt.datetime(2022, 3, 1), dt.timedelta(hours=1)
+    feed_dir, msg_dir = str(tmp_path / "feed"), str(tmp_path / "messages")
+    for i in range(3):
+        feed = [{"user_id": h, "post_id": 5, "action": "view", "time": start + (24 * i + h) * hour}
+                for h in range(0, 24, 4)]
+        messages = [{"user_id": h, "reciever_id": 9, "time": start + (12 * i + h) * hour}
+                    for h in range(0, 12, 4)]
+        for rows, schema, folder in ((feed, tables.FEED_ACTIONS_RAW, feed_dir),
+                                     (messages, tables.MESSAGE_ACTIONS_RAW, msg_dir)):
+            _write(spark, [tuple(r.get(f.name) for f in schema.fields) for r in rows], schema,
+                   f"{folder}/part={i}")
+    state = str(tmp_path / "state")
+    metrics_stream.run_to_end(spark, feed_dir, msg_dir, state)
+    assert metrics_stream.late_rows(spark, state).count() == 0
+    sums = {r.metric: r.n for r in metrics_stream.emitted_metrics(spark, state)
+            .groupBy("metric").agg(F.sum("value").alias("n")).collect()}
+    assert (sums["views"], sums["messages"]) == (18.0, 9.0)
