@@ -23,6 +23,10 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: link every larger neighbour of a node to
     the node's lowest neighbour, then every lower one.  A path of n nodes takes about
     log n rounds.  Nodes that are lowest themselves are left out.
+
+    One node may have most of the edges.  The lowest neighbours are therefore written
+    before they are joined: Spark then broadcasts them if they are few, and otherwise
+    splits the partition of such a node.
     """
     now = written(edges.filter(F.col("a") != F.col("b"))
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -33,13 +37,12 @@ def components(edges: DataFrame) -> DataFrame:
         if size == mark or not size[0]:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         mark = size
-        both = now.union(now.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        up = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lower = up.groupBy("a").agg(F.min("b").alias("low"))
-        pairs = up.join(lower, "a")
-        now = written(pairs.select("a", "low").union(pairs.select("b", "low")).toDF("a", "b")
-                      .filter("a != b").distinct(), "components")
+        lowest = written(now.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low")), "components")
+        up = written(now.join(lowest, "b", "left").select("a", F.coalesce("low", "b").alias("b")),
+                     "components")
+        lower = written(up.groupBy("a").agg(F.min("b").alias("low")), "components")
+        others = up.join(lower, "a").filter("b > low").select("b", "low")
+        now = written(lower.union(others).toDF("a", "b").distinct(), "components")
 
 
 def linked_groups(classes: DataFrame, found: DataFrame) -> DataFrame:
@@ -54,7 +57,8 @@ def linked_groups(classes: DataFrame, found: DataFrame) -> DataFrame:
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     joined = (classes.join(links, "node", "left").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    lowest = (joined.filter("links > 0").groupBy("root").agg(F.min("lowest").alias("first")))
+    lowest = written(joined.filter("links > 0").groupBy("root").agg(F.min("lowest").alias("first")),
+                     "component-ids")
     return (joined.join(lowest, "root", "left")
             .select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                     F.coalesce("first", "lowest").alias("component_id")))
