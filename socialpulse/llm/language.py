@@ -3,7 +3,8 @@
 A text becomes a normalised TF-IDF vector of its letter trigrams, hashed into
 ``FEATURES`` places.  Each language has several centroids, found by clustering its
 sample, so that one label may cover different kinds of text.  The nearest centroid by
-cosine gives the language; a text too far from all of them is rejected.
+cosine gives the language; a text too far from all of them is rejected.  How far is too
+far follows from labelled texts that were kept out of the clustering.
 """
 
 from __future__ import annotations
@@ -21,17 +22,24 @@ from socialpulse.llm.corpus import bounded_sample, documents, fold, sampled_text
 from socialpulse.llm.text_codes import LETTER_CODES, codes, flagged, mixed
 
 FEATURES = 1 << 13
+#: Distinct trigrams at which a text reaches about 70 % of the cosine of a very long one.
+HALF_WAY = 250
+#: A text is rejected below this share of the cosine that all but ``LOWEST`` of its language reach.
+SHARE = 0.4
+LOWEST = 0.05
+#: The limit of a language with too few texts to keep any out.
+LEAST = 0.3
 PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
 @dataclass
 class LanguageModel:
-    """Weights of the features, and a unit vector, language and smallest cosine per centroid."""
+    """Weights of the features, and a unit vector, language and limit of ``closeness`` per centroid."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    least: float
+    least: list[float]
 
 
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +63,14 @@ def vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, values / max(np.linalg.norm(values), 1e-12)
 
 
+def closeness(cosine: float | np.ndarray, trigrams: int | np.ndarray) -> float | np.ndarray:
+    """The cosine as a share of what a text with so many distinct trigrams can reach.
+
+    Short texts hold few of their language's trigrams, so their cosines are low in any case.
+    """
+    return cosine / np.sqrt(trigrams / (trigrams + HALF_WAY))
+
+
 def clustered(vectors: np.ndarray, clusters: int, steps: int = 10) -> np.ndarray:
     """Unit centroids by spherical k-means, started from vectors far from those before."""
     centres = vectors[:1]
@@ -68,13 +84,22 @@ def clustered(vectors: np.ndarray, clusters: int, steps: int = 10) -> np.ndarray
     return centres
 
 
-def fit_languages(docs: DataFrame, per_language: int = 400, clusters: int = 4,
-                  least: float = 0.03) -> LanguageModel | None:
+def closeness_limit(vectors: np.ndarray, clusters: int, folds: int = 4) -> float:
+    """The closeness below which a text is unlike these, from those kept out of a clustering."""
+    out = np.arange(len(vectors)) % folds == folds - 1
+    if not out.any():
+        return LEAST
+    cosines = (vectors[out] @ clustered(vectors[~out], clusters).T).max(1)
+    return SHARE * float(np.quantile(closeness(cosines, (vectors[out] > 0).sum(1)), LOWEST))
+
+
+def fit_languages(docs: DataFrame, per_language: int = 400, clusters: int = 4
+                  ) -> LanguageModel | None:
     """Learns from at most ``per_language`` documents of each ``lang``.
 
     The sample is the rows with the smallest key hashes.  Clustering runs as one task
-    per language; only centroids and feature counts come to the driver.  ``least`` is
-    the cosine below which a text is rejected.  Without labelled texts: None.
+    per language; only centroids, limits and feature counts come to the driver.  Without
+    labelled texts: None.
     """
     sample = written(sampled_texts(docs, bounded_sample(docs, "doc_id", "lang", per_language)),
                      "language-sample")
@@ -98,16 +123,18 @@ def fit_languages(docs: DataFrame, per_language: int = 400, clusters: int = 4,
             dense[i, places] = values
         dense = dense[dense.any(axis=1)]
         if len(dense) == 0:
-            return pd.DataFrame({"lang": [], "centroid": []})
-        return pd.DataFrame([(rows["lang"].iloc[0], c) for c in clustered(dense, clusters)],
-                            columns=["lang", "centroid"])
+            return pd.DataFrame({"lang": [], "centroid": [], "least": []})
+        least = closeness_limit(dense, clusters)
+        return pd.DataFrame([(rows["lang"].iloc[0], c, least) for c in clustered(dense, clusters)],
+                            columns=["lang", "centroid", "least"])
 
     found = (sample.groupBy("lang")
-             .applyInPandas(centroids_of, "lang string, centroid array<double>").collect())
+             .applyInPandas(centroids_of, "lang string, centroid array<double>, least double").collect())
     if not found:
         return None
     found.sort(key=lambda r: r.lang)
-    return LanguageModel(idf, np.array([r.centroid for r in found]), [r.lang for r in found], least)
+    return LanguageModel(idf, np.array([r.centroid for r in found]), [r.lang for r in found],
+                         [r.least for r in found])
 
 
 def language_of(model: LanguageModel | None):
@@ -129,7 +156,8 @@ def language_of(model: LanguageModel | None):
                 cosines = known.centroids[:, places] @ values
                 best = int(cosines.argmax())
                 score = float(min(max(cosines[best], 0.0), 1.0))
-                rows.append((known.languages[best], score, score < known.least))
+                rows.append((known.languages[best], score,
+                             bool(closeness(score, len(places)) < known.least[best])))
             lang, score, rejected = zip(*rows) if rows else ((), (), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(lang, pa.string()), pa.array(score, pa.float64()),

@@ -33,6 +33,16 @@ def test_languages_of_odd_texts(corpus, odd_rows):
     assert all(f.lang_pred == "und" for f in find(None).values())
 
 
+def test_a_language_without_labels_is_rejected_and_known_ones_stay(spark, sf001):
+    docs = read_raw(spark, sf001, "documents").filter("length(text) > 200")
+    found = docs.select("lang", language.language_of(language.fit_languages(
+        docs.filter("lang != 'es'")))("text").alias("f"))
+    rejected = {r.lang: r.share for r in found.groupBy("lang").agg(
+        F.avg(F.col("f.rejected").cast("int")).alias("share")).collect()}
+    assert rejected.pop("es") > 0.95
+    assert max(rejected.values()) < 0.005
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality.score_quality(spark, sf001).filter("held_out")
     right = found.join(read_raw(spark, sf001, "labels").select("doc_id", "quality"), "doc_id")
