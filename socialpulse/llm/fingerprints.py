@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from socialpulse.llm.corpus import documents
 from socialpulse.llm.text_codes import codes, running_hash, span_hashes
 
-GRAM = 20
-WINDOW = 81
+#: Together they find every shared passage of 15 characters, so short texts can match too.
+GRAM = 8
+WINDOW = 8
 FIRST_ID = -(1 << 63)
 
 EDITED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "

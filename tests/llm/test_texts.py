@@ -66,6 +66,12 @@ def test_edited_texts_follow_the_order_of_ids(corpus):
         assert found[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_short_texts_are_like_their_edited_texts(corpus):
+    rows = [(1, "A short note on the tides of the northern sea."), (2, "Bread needs flour, water, salt and time.")]
+    found = fingerprints.edit_fingerprints(corpus(rows)).collect()
+    assert all(r.near_edited > 0.2 and r.near_next == 0 for r in found)
+
+
 def test_fingerprints_of_odd_rows(corpus, odd_rows):
     found = fingerprints.edit_fingerprints(corpus(odd_rows)).collect()
     assert Counter(r.doc_id for r in found) == Counter(i for i, _ in odd_rows)
