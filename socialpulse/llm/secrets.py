@@ -1,9 +1,9 @@
-"""Secrets in documents, told apart by how many owners share them.
+"""Secrets in documents, told apart by how many owners and repositories share them.
 
 Assignments to names like ``password``, access keys and long hex strings are always
-reported.  Every candidate value is then counted over the whole corpus: one that many
-owners and repositories hold is a copied example, one that a single owner holds looks
-live.  Live-looking tokens of mixed letters and digits are reported too.  Everything
+reported.  Every candidate value is then counted over the whole corpus: it looks live if
+few repositories hold it and a single owner has them all.  One in many repositories, or
+in those of several owners, is a copied example.  Live-looking tokens of mixed letters and digits are reported too.  Everything
 runs as DataFrame expressions.
 """
 
@@ -16,8 +16,8 @@ from socialpulse.llm.corpus import documents, written
 from socialpulse.llm.spans import count_kind, found_spans, joined, listed, ordered, outside
 
 KINDS = ("assign", "access", "hex", "token")
-#: A value with more owners than this is a copied example.
-OWNERS = 1
+#: A value in more repositories than this is a copied example, even if one owner has them all.
+REPOSITORIES = 10
 
 VALUE = "[A-Za-z0-9+/_.=-]+"
 ASSIGN = rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?{VALUE}"""
@@ -71,16 +71,19 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     """Secrets in every whole text (``doc_id``, ``text``), one row per input row.
 
     ``owner`` and ``repository`` name the columns that say who holds a text; nulls count
-    as one owner.  ``n_assign``, ``n_access``, ``n_hex`` and ``base_sha256`` cover the base
+    as one owner.  With ``text`` as the repository, copies of a text count once, so a
+    value that other owners hold only in such copies still looks live.  ``n_assign``, ``n_access``, ``n_hex`` and ``base_sha256`` cover the base
     forms, ``spans`` also live-looking tokens (``n_added``).  ``n_live`` and ``n_copied``
-    count all spans whose value has few or many owners.  A null text counts as empty.
+    count all spans whose value looks live or copied.  A null text counts as empty.
     """
     found = written(candidates(docs, owner, repository), "secret-candidates")
     places = (found.select("key", "owner", "repository", F.inline(F.concat("base", "tokens")))
               .distinct())
-    holders = (places.groupBy("value", "owner").agg(F.count_distinct("repository").alias("held"))
-               .groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("held").alias("n_held")))
-    live = F.col("n_owners") <= OWNERS
+    most = (places.groupBy("value", "owner").agg(F.count_distinct("repository").alias("held"))
+            .groupBy("value").agg(F.max("held").alias("most_held")))
+    holders = (places.groupBy("value").agg(F.count_distinct("repository").alias("n_held"))
+               .join(most, "value"))
+    live = (F.col("n_held") <= REPOSITORIES) & (F.col("most_held") == F.col("n_held"))
     span = F.struct("kind", "start", "end")
     judged = (places.join(holders, "value").groupBy("key")
               .agg(F.collect_set(F.when(live & (F.col("kind") == 3), span)).alias("added"),
@@ -100,5 +103,5 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of all documents; a document counts as a repository, its source as the owner."""
-    return find_secrets(documents(spark, data_dir))
+    """Secrets of all documents; each distinct text counts as a repository, its source as the owner."""
+    return find_secrets(documents(spark, data_dir), repository="text")
