@@ -1,7 +1,8 @@
-"""Personal data: pattern matches, and identifiers found by the words before them.
+"""Personal data: pattern matches, and identifiers found by the words around them.
 
 Emails, IP addresses, card numbers and phone numbers in their usual forms are the seeds.
-The two words before a seed are a lexical pattern ("call me at").  Patterns and values
+Each seed gives several lexical patterns: the word before it, the two words before it, the
+label that starts its line ("Phone:") and the two words after it.  Patterns and values
 form a graph: a pattern is trusted for a kind as far as trusted values of that kind,
 rather than others, follow it, and an unseen value as far as its patterns are.  After a
 few rounds the trusted patterns mark number and address shapes that no seed form covers.
@@ -31,9 +32,14 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: Shapes that are no seed: an address without a full domain, and a number of several digits.
 LOOSE_EMAIL = rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++"
 LOOSE_NUMBER = r"(?<![0-9A-Za-z])[0-9(](?:[\x20().-]?[0-9])++(?![0-9A-Za-z])"
-#: The last two words before a value, and how far back they are looked for.
-BEFORE = r"(\p{L}+)[^\p{L}\p{N}]+(\p{L}+)[^\p{L}\p{N}]*$"
+#: The words around a value that make a pattern, and how far from it they are looked for.
+WORD = r"(\p{L}+)[^\p{L}\p{N}]*$"
+WORDS = r"(\p{L}+[^\p{L}\p{N}]+\p{L}+)[^\p{L}\p{N}]*$"
+LABEL = r"\n[^\p{L}\p{N}\n]*(\p{L}+(?:[^\p{L}\p{N}\n]+\p{L}+){0,2})[^\p{L}\p{N}\n]*$"
+AFTER = r"^[^\p{L}\p{N}]*(\p{L}+[^\p{L}\p{N}]+\p{L}+)"
 REACH = 60
+#: How much a value not yet trusted counts against a single word, which says less than the others.
+UNKNOWN = 0.2
 
 
 def digits(value: Column) -> Column:
@@ -76,17 +82,28 @@ def loose_spans(text: Column) -> Column:
             F.length(digits(s["value"])) > 15, 2).otherwise(3))))
 
 
+def patterns(text: Column, start: Column, end: Column) -> Column:
+    """The lexical patterns around a span, in lower case, each led by its form."""
+    begin = F.greatest(start - REACH, F.lit(0))
+    # The start of a text is the start of a line.
+    before = F.concat(F.when(begin == 0, "\n").otherwise(""),
+                      F.lower(F.substring(text, begin + 1, start - begin)))
+    after = F.lower(F.substring(text, end + 1, F.lit(REACH)))
+
+    def pattern(form: str, side: Column, words: str) -> Column:
+        found = F.regexp_replace(F.regexp_extract(side, words, 1), r"[^\p{L}]+", " ")
+        return F.when(found != "", F.concat(F.lit(f"{form}:"), found))
+
+    return F.array_compact(F.array(pattern("word", before, WORD), pattern("words", before, WORDS),
+                                   pattern("label", before, LABEL), pattern("after", after, AFTER)))
+
+
 def in_context(text: Column, spans: Column, seed: bool) -> Column:
-    """Spans with the two words before them, in lower case ('' where there are none)."""
-    def placed(s: Column) -> Column:
-        begin = F.greatest(s["start"] - REACH, F.lit(0))
-        before = F.lower(F.substring(text, begin + 1, s["start"] - begin))
-        return F.struct(
-            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            F.xxhash64(F.lower(s["value"])).alias("value"), F.lit(seed).alias("seed"),
-            F.concat_ws(" ", F.nullif(F.regexp_extract(before, BEFORE, 1), F.lit("")),
-                        F.nullif(F.regexp_extract(before, BEFORE, 2), F.lit(""))).alias("pattern"))
-    return F.transform(spans, placed)
+    """Spans with the patterns around them."""
+    return F.transform(spans, lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+        F.xxhash64(F.lower(s["value"])).alias("value"), F.lit(seed).alias("seed"),
+        patterns(text, s["start"], s["end"]).alias("patterns")))
 
 
 def identifiers(docs: DataFrame) -> DataFrame:
@@ -105,13 +122,15 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
 
     Each pair of pattern and value counts once, however often copies repeat it.
     """
-    edges = written(found.select(F.inline(F.concat("seeds", "loose"))).filter("pattern != ''")
+    edges = written(found.select(F.inline(F.concat("seeds", "loose")))
+                    .select("kind", "value", "seed", F.explode("patterns").alias("pattern"))
                     .groupBy("pattern", "kind", "value")
                     .agg(F.max(F.col("seed").cast("double")).alias("trust")), "pattern-graph")
+    least = F.when(F.startswith("pattern", F.lit("word:")), UNKNOWN).otherwise(0.0)
     trusts = edges
     for left in reversed(range(ROUNDS)):
         by_kind = trusts.groupBy("pattern", "kind").agg(F.sum("trust").alias("of_kind"))
-        every = trusts.groupBy("pattern").agg(F.sum("trust").alias("of_all"))
+        every = trusts.groupBy("pattern").agg(F.sum(F.greatest("trust", least)).alias("of_all"))
         scores = (by_kind.join(every, "pattern")
                   .select("pattern", "kind", (F.col("of_kind") / (F.col("of_all") + DOUBT)).alias("score"))
                   .filter(F.col("score") >= TRUST))
@@ -127,7 +146,7 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
 def discovered_spans(found: DataFrame) -> DataFrame:
     """Spans after trusted patterns, as (key, added), for the rows that have any."""
     shapes = (found.filter(F.size("loose") > 0).select("key", F.inline("loose"))
-              .filter("pattern != ''"))
+              .select("key", "kind", "start", "end", F.explode("patterns").alias("pattern")))
     return (shapes.join(trusted_patterns(found), ["pattern", "kind"])
             .groupBy("key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added")))
 
