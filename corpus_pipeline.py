@@ -19,8 +19,11 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents unlike every language that the corpus labels."""
-    found = language.language_of(language.fit_languages(docs))
+    """Drops documents unlike every language that the corpus labels; without labels, none."""
+    model = language.fit_languages(docs)
+    if model is None:
+        return docs
+    found = language.language_of(model)
     return (docs.select(F.struct("*").alias("own"), found("text").alias("found"))
             .filter("not found.rejected").select("own.*"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from socialpulse.llm import language, quality, toxicity
 from socialpulse.sources.tables import read_raw
 
@@ -43,6 +44,11 @@ def test_a_language_without_labels_is_rejected_and_known_ones_stay(spark, sf001)
     assert max(rejected.values()) < 0.005
 
 
+def test_a_corpus_without_language_labels_stays_whole(corpus, spark):
+    docs = corpus([(i, text, None, "a") for i, text in enumerate(SENTENCES.values())])
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == len(SENTENCES)
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality.score_quality(spark, sf001).filter("held_out")
     right = found.join(read_raw(spark, sf001, "labels").select("doc_id", "quality"), "doc_id")
