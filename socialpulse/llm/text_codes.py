@@ -12,9 +12,9 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-#: Letter or digit, and letter, for the code points of the basic plane.
+#: Letter or digit, for the code points of the basic plane, and letter, for all of them.
 WORD_CODES = np.fromiter((chr(i).isalnum() for i in range(1 << 16)), bool, 1 << 16)
-LETTER_CODES = np.fromiter((chr(i).isalpha() for i in range(1 << 16)), bool, 1 << 16)
+LETTER_CODES = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
@@ -41,8 +41,8 @@ def codes(text: str) -> np.ndarray:
 
 
 def flagged(points: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Which code points ``table`` marks; those beyond the basic plane count as marked."""
-    return table[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
+    """Which code points ``table`` marks; those beyond its end count as marked."""
+    return table[np.minimum(points, len(table) - 1)] | (points >= len(table))
 
 
 def running_hash(points: np.ndarray) -> np.ndarray:

@@ -49,6 +49,11 @@ def test_a_corpus_without_language_labels_stays_whole(corpus, spark):
     assert corpus_pipeline.identify_language(spark, docs, "").count() == len(SENTENCES)
 
 
+def test_emoji_are_no_letters():
+    assert len(language.trigram_counts("\U0001F600\U0001F680 12 \U0001F600")[0]) == 0
+    assert len(language.trigram_counts("\U00020000\U00020001")[0]) > 0
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality.score_quality(spark, sf001).filter("held_out")
     right = found.join(read_raw(spark, sf001, "labels").select("doc_id", "quality"), "doc_id")
