@@ -23,9 +23,10 @@ from socialpulse.llm.corpus import written
 
 #: A run has at least so many words, and so many periods.
 WORDS, PERIODS = 6, 4
+TILE = 1024
 #: What separates words: a space or one of the control characters from tab to carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
-PLACES = "struct<words: binary, places: array<struct<scale: int, boundary: int>>>"
+PLACES = "struct<words: binary, places: array<struct<scale: int, head: int, tail: int>>>"
 FRAGMENTS = "array<struct<period: bigint, first: bigint, last: bigint>>"
 RUNS = "array<struct<start: bigint, period: bigint, length: bigint>>"
 
@@ -45,8 +46,12 @@ def ways_to_next(words: np.ndarray) -> np.ndarray:
     return ways
 
 
-def boundaries(ways: np.ndarray) -> Iterator[tuple[int, int]]:
-    """(scale, boundary) of all tiles that may hold part of a run."""
+def boundaries(ways: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(scale, first, last) of all tiles that may hold part of a run.
+
+    A tile's boundaries lie two scales apart.  Small scales have several, for tiles of about
+    ``TILE`` words.
+    """
     scale, count = 1, len(ways)
     far = np.arange(count)
     while PERIODS * scale <= count:
@@ -54,7 +59,11 @@ def boundaries(ways: np.ndarray) -> Iterator[tuple[int, int]]:
         edges = np.concatenate([[-1], far, [count]])
         for at in np.flatnonzero(np.diff(edges) > (PERIODS - 1) * scale):
             first = -(-(edges[at] + 1) // (2 * scale)) * 2 * scale
-            yield from ((scale, int(b)) for b in range(first, edges[at + 1], 2 * scale))
+            places = range(first, edges[at + 1], 2 * scale)
+            step = max(1, TILE // (2 * scale))
+            for begin in range(0, len(places), step):
+                some = places[begin:begin + step]
+                yield scale, int(some[0]), int(some[-1])
         scale *= 2
 
 
@@ -63,9 +72,9 @@ def tiled(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts.to_pylist():
         words = word_numbers(text or b"")
-        places = [{"scale": s, "boundary": b} for s, b in boundaries(ways_to_next(words))]
+        places = [dict(zip(("scale", "head", "tail"), tile)) for tile in boundaries(ways_to_next(words))]
         rows.append({"words": words.tobytes(), "places": places} if places else None)
-    place = pa.struct([("scale", pa.int32()), ("boundary", pa.int32())])
+    place = pa.struct([(name, pa.int32()) for name in ("scale", "head", "tail")])
     return pa.array(rows, pa.struct([("words", pa.binary()), ("places", pa.list_(place))]))
 
 
@@ -111,13 +120,26 @@ def periods_at(words: list[int], at: int, scale: int) -> Iterator[tuple[int, int
         left = left[~repeated]
 
 
-def solved(tiles: pa.Array, starts: pa.Array, scales: pa.Array, places: pa.Array) -> pa.Array:
-    """Each tile's fragments: (period, first, last), the stretch of words equal to those a period on."""
+def fragments_of(words: list[int], start: int, scale: int, head: int, tail: int) -> Iterator[dict]:
+    """A tile's (period, first, last): stretches of words equal to those a period further on."""
+    held: dict[int, dict] = {}
+    for at in range(head, tail + 1, 2 * scale):
+        left = max(at - 2 * scale, start)
+        for period, back, ahead in periods_at(words[left - start:at + 4 * scale - start], at - left, scale):
+            if period in held and at - back <= held[period]["last"]:
+                held[period]["last"] = max(held[period]["last"], at + ahead)
+                continue
+            if period in held:
+                yield held[period]
+            held[period] = {"period": period, "first": at - back, "last": at + ahead}
+    yield from held.values()
+
+
+def solved(*columns: pa.Array) -> pa.Array:
+    """The fragments of each tile (words, start, scale, head, tail)."""
     part = pa.struct([(n, pa.int64()) for n in ("period", "first", "last")])
-    return pa.array([[{"period": p, "first": at - back, "last": at + ahead} for p, back, ahead in
-                      periods_at(np.frombuffer(tile, np.int32).tolist(), at - start, scale)]
-                     for tile, start, scale, at in zip(*(c.to_pylist() for c in (tiles, starts, scales, places)))],
-                    pa.list_(part))
+    return pa.array([list(fragments_of(np.frombuffer(tile, np.int32).tolist(), *rest))
+                     for tile, *rest in zip(*(c.to_pylist() for c in columns))], pa.list_(part))
 
 
 def stitched(fragments: DataFrame, keys: list[str]) -> DataFrame:
@@ -163,13 +185,13 @@ def find_runs(docs: DataFrame) -> DataFrame:
                   .withColumn("content", F.sha2(raw, 256)).select("doc_id", "content", "text", "cut.*"),
                   "repetitive-texts")
     keys = ["doc_id", "content"]
-    start = F.greatest(F.col("boundary") - 2 * F.col("scale"), F.lit(0))
+    start = F.greatest(F.col("head") - 2 * F.col("scale"), F.lit(0))
     tiles = (cut.select(*keys, "words", F.inline("places")).withColumn("start", start)
-             .select(*keys, "scale", "boundary", "start", F.expr(
-                 "substring(words, 4 * start + 1, 4 * (boundary + 4 * scale - start))").alias("tile")))
+             .select(*keys, "start", "scale", "head", "tail", F.expr(
+                 "substring(words, 4 * start + 1, 4 * (tail + 4 * scale - start))").alias("tile")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fragments = (tiles.repartition(parts, *keys, "scale", "boundary")
-                 .select(*keys, F.inline(udf(solved, FRAGMENTS)("tile", "start", "scale", "boundary"))))
+    fragments = (tiles.repartition(parts, *keys, "scale", "head")
+                 .select(*keys, F.inline(udf(solved, FRAGMENTS)("tile", "start", "scale", "head", "tail"))))
     runs = (stitched(fragments, keys).groupBy(*keys)
             .agg(F.array_sort(F.collect_set(F.struct("start", "period", "length"))).alias("runs"))
             .withColumnsRenamed({k: f"run_{k}" for k in keys}))
