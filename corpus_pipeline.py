@@ -19,13 +19,17 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents unlike every language that the corpus labels; without labels, none."""
+    """Drops documents unlike every language that the corpus labels; without labels, none.
+
+    Texts without letters, such as tables of numbers, null and empty ones have no language to
+    be judged by and stay.
+    """
     model = language.fit_languages(docs)
     if model is None:
         return docs
     found = language.language_of(model)
     return (docs.select(F.struct("*").alias("own"), found("text").alias("found"))
-            .filter("not found.rejected").select("own.*"))
+            .filter("not found.rejected or found.lang_pred = 'und'").select("own.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
