@@ -112,7 +112,9 @@ def mixed_rows(docs: DataFrame, repeats: float = REPEATS, entropy: float | None
     Beside them ``n_tokens`` (words), ``epoch`` (the pass, from 0) and ``turn``; training in
     the order of ``epoch``, ``turn`` reads each pass in blocks of shuffled rows.  Reads
     ``doc_id``, ``text`` and ``source``.  A null source is a source of its own, a null text
-    has no tokens.  Rows of sources without any token appear once.
+    has no tokens.  Rows of sources without any token appear once.  Rows equal in ``doc_id`` and
+    ``text`` share one place: a source's last pass takes all of them or none, so many equal rows
+    can miss the budget by their tokens.
     """
     rows = placed(docs)
     slim = written(rows.select("_source", "n_tokens", "place", "block"), "mix-rows")

@@ -4,8 +4,9 @@ Emails, IP addresses, card numbers and phone numbers in their usual forms are th
 Each seed gives several lexical patterns: the word before it, the two words before it, the
 label that starts its line ("Phone:") and the two words after it.  Patterns and values
 form a graph: a pattern is trusted for a kind as far as trusted values of that kind,
-rather than others, follow it, and an unseen value as far as its patterns are.  After a
-few rounds the trusted patterns mark number and address shapes that no seed form covers.
+rather than others, follow it, and an unseen value as far as its patterns are.  Once no
+further pattern gains trust, the trusted ones mark number and address shapes that no seed
+form covers.
 Everything runs as DataFrame expressions.
 """
 
@@ -18,7 +19,6 @@ from socialpulse.llm.corpus import documents, written
 from socialpulse.llm.spans import (count_kind, found_spans, joined, listed, masked, ordered, outside)
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 2
 TRUST = 0.8
 #: Weight of doubt: a pattern needs eight different values of one kind, and no other, to be trusted.
 DOUBT = 2.0
@@ -38,7 +38,8 @@ WORDS = r"(\p{L}+[^\p{L}\p{N}]+\p{L}+)[^\p{L}\p{N}]*$"
 LABEL = r"\n[^\p{L}\p{N}\n]*(\p{L}+(?:[^\p{L}\p{N}\n]+\p{L}+){0,2})[^\p{L}\p{N}\n]*$"
 AFTER = r"^[^\p{L}\p{N}]*(\p{L}+[^\p{L}\p{N}]+\p{L}+)"
 REACH = 60
-#: How much a value not yet trusted counts against a single word, which says less than the others.
+#: How much each value not yet trusted counts against a pattern.  Where such values are many,
+#: as order numbers after "your number", the pattern tells nothing of a kind.
 UNKNOWN = 0.2
 
 
@@ -118,7 +119,7 @@ def identifiers(docs: DataFrame) -> DataFrame:
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:
-    """Patterns (pattern, kind) trusted after ``ROUNDS`` of scoring the graph.
+    """Trusted patterns (pattern, kind): the graph is scored until no further one gains trust.
 
     Each pair of pattern and value counts once, however often copies repeat it.
     """
@@ -126,21 +127,23 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
                     .select("kind", "value", "seed", F.explode("patterns").alias("pattern"))
                     .groupBy("pattern", "kind", "value")
                     .agg(F.max(F.col("seed").cast("double")).alias("trust")), "pattern-graph")
-    least = F.when(F.startswith("pattern", F.lit("word:")), UNKNOWN).otherwise(0.0)
-    trusts = edges
-    for left in reversed(range(ROUNDS)):
+    trusts, before = edges, 0
+    while True:
         by_kind = trusts.groupBy("pattern", "kind").agg(F.sum("trust").alias("of_kind"))
-        every = trusts.groupBy("pattern").agg(F.sum(F.greatest("trust", least)).alias("of_all"))
-        scores = (by_kind.join(every, "pattern")
-                  .select("pattern", "kind", (F.col("of_kind") / (F.col("of_all") + DOUBT)).alias("score"))
-                  .filter(F.col("score") >= TRUST))
-        if left:
-            reached = (edges.filter("trust < 1").join(scores, ["pattern", "kind"])
-                       .groupBy("kind", "value").agg(F.max("score").alias("score")))
-            trusts = written(edges.join(reached, ["kind", "value"], "left").select(
-                "pattern", "kind", "value", F.greatest("trust", F.coalesce("score", F.lit(0.0))).alias("trust")),
-                "pattern-graph")
-    return scores.select("pattern", "kind")
+        every = trusts.groupBy("pattern").agg(F.sum(F.greatest("trust", F.lit(UNKNOWN))).alias("of_all"))
+        scores = written(
+            by_kind.join(every, "pattern")
+            .select("pattern", "kind", (F.col("of_kind") / (F.col("of_all") + DOUBT)).alias("score"))
+            .filter(F.col("score") >= TRUST), "trusted-patterns")
+        now = scores.count()
+        if now <= before:
+            return scores.select("pattern", "kind")
+        before = now
+        reached = (edges.filter("trust < 1").join(scores, ["pattern", "kind"])
+                   .groupBy("kind", "value").agg(F.max("score").alias("score")))
+        trusts = written(edges.join(reached, ["kind", "value"], "left").select(
+            "pattern", "kind", "value", F.greatest("trust", F.coalesce("score", F.lit(0.0))).alias("trust")),
+            "pattern-graph")
 
 
 def discovered_spans(found: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Assignments to names like ``password``, access keys and long hex strings are always
 reported.  Every candidate value is then counted over the whole corpus: it looks live if
-few repositories hold it and a single owner has them all.  One in many repositories, or
-in those of several owners, is a copied example.  Live-looking tokens of mixed letters and digits are reported too.  Everything
-runs as DataFrame expressions.
+few repositories and few owners hold it and one owner has all its repositories.  One in
+many repositories, with many owners, or in different repositories of several owners is a
+copied example.  Live-looking tokens of mixed letters and digits are reported too.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from socialpulse.llm.spans import count_kind, found_spans, joined, listed, order
 KINDS = ("assign", "access", "hex", "token")
 #: A value in more repositories than this is a copied example, even if one owner has them all.
 REPOSITORIES = 10
+#: So is one with more owners than this, even if they all hold it in the same repository.
+OWNERS = 3
 
 VALUE = "[A-Za-z0-9+/_.=-]+"
 ASSIGN = rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?{VALUE}"""
@@ -67,23 +70,26 @@ def candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
                     F.transform("tokens", hashed).alias("tokens")))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
+                 most_repositories: int = REPOSITORIES, most_owners: int = OWNERS) -> DataFrame:
     """Secrets in every whole text (``doc_id``, ``text``), one row per input row.
 
     ``owner`` and ``repository`` name the columns that say who holds a text; nulls count
-    as one owner.  With ``text`` as the repository, copies of a text count once, so a
-    value that other owners hold only in such copies still looks live.  ``n_assign``, ``n_access``, ``n_hex`` and ``base_sha256`` cover the base
-    forms, ``spans`` also live-looking tokens (``n_added``).  ``n_live`` and ``n_copied``
+    as one owner.  With ``text`` as the repository, copies of a text count once, so a value
+    that a few other owners hold only in such copies still looks live.  One with more than
+    ``most_repositories`` or ``most_owners`` is copied.  ``n_assign``, ``n_access``, ``n_hex``
+    and ``base_sha256`` cover the base forms, ``spans`` also live-looking tokens (``n_added``).  ``n_live`` and ``n_copied``
     count all spans whose value looks live or copied.  A null text counts as empty.
     """
     found = written(candidates(docs, owner, repository), "secret-candidates")
     places = (found.select("key", "owner", "repository", F.inline(F.concat("base", "tokens")))
               .distinct())
     most = (places.groupBy("value", "owner").agg(F.count_distinct("repository").alias("held"))
-            .groupBy("value").agg(F.max("held").alias("most_held")))
+            .groupBy("value").agg(F.max("held").alias("most_held"), F.count("*").alias("n_owners")))
     holders = (places.groupBy("value").agg(F.count_distinct("repository").alias("n_held"))
                .join(most, "value"))
-    live = (F.col("n_held") <= REPOSITORIES) & (F.col("most_held") == F.col("n_held"))
+    live = ((F.col("n_held") <= most_repositories) & (F.col("n_owners") <= most_owners)
+            & (F.col("most_held") == F.col("n_held")))
     span = F.struct("kind", "start", "end")
     judged = (places.join(holders, "value").groupBy("key")
               .agg(F.collect_set(F.when(live & (F.col("kind") == 3), span)).alias("added"),
