@@ -24,6 +24,10 @@ AA_FIRST_DAY = dt.date(2022, 3, 8)
 AA_LAST_DAY = dt.date(2022, 3, 14)
 AA_ARMS = (2, 3)
 
+# Days that are read from the stored feed table by default.
+STORED_FIRST_DAY = dt.date(2022, 3, 21)
+STORED_LAST_DAY = dt.date(2022, 3, 27)
+
 # Alert rules: sigma band (a, n) and interquartile band (a, n).
 SIGMA_A, SIGMA_N = 3.0, 9
 IQR_A, IQR_N = 4.0, 6

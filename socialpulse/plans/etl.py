@@ -231,8 +231,8 @@ def backfill(spark: SparkSession, data_dir: str, table_path: str,
 def repair(spark: SparkSession, data_dir: str, table_path: str,
            days: list[dt.date]) -> DataFrame:
     """Recompute the listed days and replace their rows; other days stay as they are."""
-    rows = demographic_summary_of_days(tables.feed_actions(spark, data_dir),
-                                       tables.message_actions(spark, data_dir),
-                                       min(days), max(days))
+    # Each listed day is a range of its own, so that events between them are not read.
+    rows = summary_of_ranges(tables.feed_actions(spark, data_dir), tables.message_actions(spark, data_dir),
+                             [(day, day) for day in sorted(set(days))])
     summary_table.replace_days(spark, table_path, rows, days)
     return summary_table.read_summary_table(spark, table_path)

@@ -155,3 +155,11 @@ SELECT * FROM (
   FROM message_actions)
 WHERE reason <> ''
 """
+
+STORED_FEED_DAYS_SQL = """
+SELECT user_id, post_id, action, time AS ts, gender, age, country, city, os, source, exp_group,
+       CAST(time AS DATE) AS event_date
+FROM feed_actions
+WHERE CAST(time AS DATE) BETWEEN DATE '2022-03-21' AND DATE '2022-03-27' AND action IN ('view', 'like')
+  AND user_id IS NOT NULL AND post_id IS NOT NULL
+"""

@@ -328,6 +328,20 @@ def aa_self_check(spark: SparkSession, data_dir: str, first: dt.date = params.AA
 # --- all tests of every experiment ----------------------------------------------------
 
 
+def experiment_arm_days(experiments: DataFrame) -> DataFrame:
+    """One row per experiment, arm and day of its period."""
+    return experiments.select(
+        "experiment_id", "control_group", "treatment_group",
+        F.explode(F.array("control_group", "treatment_group")).alias("exp_group"),
+        F.explode(F.sequence("start_date", "end_date")).alias("day")) \
+        .dropDuplicates(["experiment_id", "exp_group", "day"])
+
+
+def experiment_span(experiments: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """From the first start to the last end: literal bounds the scan can skip row groups with."""
+    return tuple(experiments.agg(F.min("start_date"), F.max("end_date")).first())
+
+
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Units of every experiment over its own period and its two arms.
 
@@ -335,17 +349,10 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     (experiment, arm, day), join them, so the join's size follows users and not events.
     Events outside the span from the first start to the last end are filtered at the scan.
     """
-    arm_days = experiments.select(
-        "experiment_id", "control_group", "treatment_group",
-        F.explode(F.array("control_group", "treatment_group")).alias("exp_group"),
-        F.explode(F.sequence("start_date", "end_date")).alias("day")) \
-        .dropDuplicates(["experiment_id", "exp_group", "day"])
-    # One row of two dates: literal bounds the scan can skip row groups with.
-    first, last = experiments.agg(F.min("start_date"), F.max("end_date")).first()
-    user_days = (feed.where(on_days(F.col("ts"), first, last))
+    user_days = (feed.where(on_days(F.col("ts"), *experiment_span(experiments)))
                  .groupBy("exp_group", F.to_date("ts").alias("day"), "user_id")
                  .agg(count_action("like").alias("likes"), count_action("view").alias("views")))
-    return (user_days.join(arm_days, ["exp_group", "day"])
+    return (user_days.join(experiment_arm_days(experiments), ["exp_group", "day"])
             .groupBy("experiment_id", "control_group", "treatment_group", "exp_group", "user_id")
             .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
             .withColumn("ctr", ratio("likes", "views")))

@@ -6,9 +6,14 @@ the reason, so output rows plus quarantined rows always equal input rows.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialpulse import params
 from socialpulse.session import job_folder
 from socialpulse.sources import tables
 
@@ -61,7 +66,8 @@ def _ingest(spark: SparkSession, raw: DataFrame, typed: DataFrame, checks, colum
             out_dir: str) -> DataFrame:
     valid, bad = split_valid(typed, checks(typed))
     typed_path, _ = write_typed(valid, bad, out_dir)
-    return spark.read.parquet(typed_path).select(*columns)
+    # The declared schema, as a table without valid rows has no file to infer one from.
+    return spark.read.schema(typed.schema).parquet(typed_path).select(*columns)
 
 
 def ingest_feed_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,6 +92,31 @@ def ingest_message_actions(spark: SparkSession, data_dir: str,
                    tables.MESSAGE_COLUMNS, out_dir)
 
 
+def store_feed(spark: SparkSession, data_dir: str, table: str, path: str | None = None) -> None:
+    """Store the valid, typed feed rows as the catalog's ``table``, split by ``event_date``.
+
+    The files go to ``path``, by default a fresh folder under the shared checkpoint folder.
+    Fails if there is such a table already.
+    """
+    valid, _ = split_valid(feed := tables.feed_actions(spark, data_dir), feed_checks(feed))
+    (valid.withColumn("event_date", F.to_date("ts")).write.partitionBy("event_date").format("parquet")
+     .option("path", path or job_folder(spark, "stored_feed")).saveAsTable(table))
+
+
+def stored_feed_days(spark: SparkSession, table: str, first: dt.date | None = None,
+                     last: dt.date | None = None) -> DataFrame:
+    """The stored feed rows of the days from ``first`` to ``last``, both included.
+
+    With neither given the range is the default week; with one given the other side is open.
+    The condition is on the partition column, so files of other days are never opened.
+    """
+    if first is None and last is None:
+        first, last = params.STORED_FIRST_DAY, params.STORED_LAST_DAY
+    day = F.col("event_date")
+    inside = [c for c in (first and day >= F.lit(first), last and day <= F.lit(last)) if c is not None]
+    return spark.table(table).where(reduce(and_, inside)).select(*tables.FEED_COLUMNS, "event_date")
+
+
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of both event tables that ingest sets aside, with the reason each failed.
 
