@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from socialpulse.llm.corpus import written
 
+#: A node with more than this share of all links, 1 in ``HUBS``, is a hub.
+HUBS = 1000
+
 
 def join_labels(labels: np.ndarray, row: int, others: np.ndarray) -> None:
     """Gives ``row``, ``others`` and all that share their labels the lowest of these labels."""
@@ -17,6 +20,20 @@ def join_labels(labels: np.ndarray, row: int, others: np.ndarray) -> None:
         labels[np.isin(labels, found)] = low
 
 
+def with_lowest(edges: DataFrame, size: int) -> DataFrame:
+    """The ``edges`` (a, b), each with the smallest ``b`` of its ``a`` as ``low``.
+
+    A hub may have most of the links.  Its links are not gathered: the lowest neighbour is
+    found by partial minima and broadcast to them.  Only nodes with more than one link in
+    ``HUBS`` of all ``size`` are hubs, so there are fewer than ``HUBS``.
+    """
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+    hubs = lowest.filter(F.col("n") * HUBS > F.lit(size)).select("a", F.col("low").alias("hub_low"))
+    marked = edges.join(F.broadcast(hubs), "a", "left")
+    others = marked.filter("hub_low is null").select("a", "b").join(lowest.select("a", "low"), "a")
+    return others.union(marked.filter("hub_low is not null").select("a", "b", "hub_low"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The lowest node that each node of ``edges`` (a, b) reaches, as (node, root).
 
@@ -33,11 +50,9 @@ def components(edges: DataFrame) -> DataFrame:
         if size == mark or not size[0]:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         mark = size
-        both = now.union(now.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        up = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lower = up.groupBy("a").agg(F.min("b").alias("low"))
-        pairs = up.join(lower, "a")
+        both = with_lowest(now.union(now.select("b", "a")), 2 * size[0])
+        up = both.filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        pairs = with_lowest(up, size[0])
         now = written(pairs.select("a", "low").union(pairs.select("b", "low")).toDF("a", "b")
                       .filter("a != b").distinct(), "components")
 

@@ -1,9 +1,9 @@
 """Near-duplicate documents: word five-shingles joined by Jaccard similarity.
 
-A MinHash LSH forest finds the candidates.  Each of its trees sorts the texts by a
-sequence of minima over their shingles; texts under one prefix are candidates.  Prefixes
-are shortened from the trees' full depth until texts at the threshold meet in some tree
-with the target probability.  All shingles of the candidates are then compared, so no
+MinHash signatures find the candidates: each of several tables keys the texts by some minima
+over their shingles, and texts under one key are compared.  Keys are as long as they can be
+for texts at the threshold to share one with the target probability; where even the shortest
+keys miss it, there are more tables.  All shingles of the candidates are then compared, so no
 reported link lies below the threshold.
 
 Texts with the same words form one class and are compared once.  Two classes are
@@ -13,6 +13,7 @@ earlier one is skipped.  Large prefixes are cut into parts that are compared pai
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,14 @@ def prefix_depth(similarity: float, trees: int = TREES, depth: int = DEPTH,
     return depth
 
 
+def tables_needed(similarity: float, depth: int, recall: float = RECALL) -> int:
+    """How many tables of such keys a pair of this similarity needs; ``TREES`` at least."""
+    if not 0 < similarity <= 1:
+        raise ValueError(f"a similarity lies above 0 and up to 1, not {similarity}")
+    missed = 1 - similarity**depth
+    return max(TREES, math.ceil(math.log(1 - recall) / math.log(missed))) if missed else TREES
+
+
 def prefixes(shingles: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
     """One hash per tree of its first ``depth`` minima over the shingles."""
     turns = mixed(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
@@ -63,6 +72,7 @@ def word_key(words: np.ndarray) -> int | None:
 def sketcher(similarity: float):
     """A column function: text to its word key, number of words and prefixes; null without words."""
     depth = prefix_depth(similarity)
+    tables = tables_needed(similarity, depth)
 
     @F.arrow_udf("node long, n_words int, prefixes array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -71,7 +81,7 @@ def sketcher(similarity: float):
             words = word_hashes(text or "")
             nodes.append(word_key(words))
             counts.append(len(words))
-            trees.append(prefixes(shingle_hashes(words, SHINGLE), depth) if len(words) else None)
+            trees.append(prefixes(shingle_hashes(words, SHINGLE), depth, tables) if len(words) else None)
         return pa.StructArray.from_arrays(
             [pa.array(nodes, pa.int64()), pa.array(counts, pa.int32()),
              pa.array(trees, pa.list_(pa.int64()))], ["node", "n_words", "prefixes"])
@@ -170,9 +180,9 @@ def compare_parts(batches: Iterator[pa.RecordBatch], similarity: float) -> Itera
         yield from settled()
 
 
-def candidates(classes: DataFrame) -> DataFrame:
+def candidates(classes: DataFrame, tables: int) -> DataFrame:
     """Where each class is compared: (node, lowest, places), prefixes shared with others only."""
-    trees = range(TREES)
+    trees = range(tables)
     shared = (classes.select(F.explode("prefixes").alias("prefix")).groupBy("prefix")
               .count().filter("count > 1").select("prefix"))
     under = (classes.select("node", "n_words", "prefixes", F.posexplode("prefixes").alias("tree", "prefix"))
@@ -203,12 +213,13 @@ def link_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     sketches = written(docs.select("doc_id", sketcher(similarity)("text").alias("s"))
                        .select("doc_id", "s.*"), "document-sketches")
+    tables = tables_needed(similarity, prefix_depth(similarity))
     classes = written(
         sketches.filter("node is not null").groupBy("node")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("lowest"),
              F.first("n_words").alias("n_words"), F.first("prefixes").alias("prefixes")),
         "document-classes")
-    chosen = written(classes.join(candidates(classes), "node"), "candidates")
+    chosen = written(classes.join(candidates(classes, tables), "node"), "candidates")
     sets = F.arrow_udf(shingle_sets, "node long, shingles binary").asNondeterministic()
     texts = (docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("lowest")))
              .withColumn("own", sets("text")).filter("own.node = node")

@@ -6,8 +6,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from socialpulse.llm import near_copies, vectors
+from socialpulse.llm.links import components
 
 
 def groups(linked: np.ndarray) -> np.ndarray:
@@ -59,6 +61,40 @@ def test_prefixes_shorten_until_the_recall_is_met():
     assert meet(depth) >= near_copies.RECALL > meet(depth + 1)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.3])
+def test_recall_against_all_pairs(corpus, similarity):
+    rng = random.Random(11)
+    rows = []
+    for base in range(60):
+        words = [f"w{rng.randrange(5000)}" for _ in range(120)]
+        # Changing one word in n touches up to five shingles.
+        every = rng.choice([9, 12, 20, 45, 60])
+        rows += [(2 * base, " ".join(words)),
+                 (2 * base + 1, " ".join(w if i % every else f"x{rng.randrange(5000)}" for i, w in enumerate(words)))]
+    shingles = [{tuple(t.split()[i:i + 5]) for i in range(116)} for _, t in rows]
+    linked = {i for i, a in enumerate(shingles) if len(a & shingles[i ^ 1]) >= similarity * len(a | shingles[i ^ 1])}
+    found = {r.doc_id for r in near_copies.link_documents(corpus(rows), similarity).filter("n_links > 0").collect()}
+    assert found <= linked and len(linked) > 15 and len(found) >= 0.97 * len(linked)
+
+
+def test_low_similarities_get_more_tables():
+    depth = near_copies.prefix_depth(0.3)
+    assert depth == 1 and 1 - 0.7 ** near_copies.tables_needed(0.3, depth) >= near_copies.RECALL
+    with pytest.raises(ValueError):
+        near_copies.tables_needed(0, 1)
+
+
+def test_a_hub_and_long_paths_are_one_component_each(spark):
+    rng = random.Random(5)
+    hub = [(0 if i % 2 else 9_999, i) for i in range(1, 4000)] + [(0, 9_999)]
+    path = [(20_000 + i, 20_001 + i) for i in range(300)]
+    edges = hub + path + [(50_000, 50_001), (50_001, 50_000), (60_000, 60_000)]
+    rng.shuffle(edges)
+    found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    expected = {i: 0 for i in range(1, 4000)} | {9_999: 0} | {20_001 + i: 20_000 for i in range(300)} | {50_001: 50_000}
+    assert found == expected
+
+
 def test_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 32)
     rng = np.random.default_rng(5)
