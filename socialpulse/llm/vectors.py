@@ -4,8 +4,9 @@ Vectors of length one lie within ``sqrt(2 - 2 * cosine)`` of each other exactly
 their cosine is that high.  Pivots split them into cells by the nearest pivot.  By the
 triangle inequality a vector can only have partners in a cell if it lies within the
 cell's radius plus that distance of the pivot, and within that distance of the border
-between both cells; only there is it sent besides its own cell.  Large cells are cut into
-blocks that are compared with each other, so no task holds more than two blocks.
+between both cells; only there is it sent besides its own cell.  Large cells are split again
+by pivots of their own, under the same two conditions.  What is still large is cut into blocks
+that are compared with each other, so no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from socialpulse.llm.corpus import written
@@ -24,6 +25,8 @@ from socialpulse.sources.tables import read_raw
 
 BLOCK = 2048
 PIVOTS = 1024
+#: Pivots that a large cell gets of its own, at most.
+PARTS = 64
 FOUND = "node long, links long, root long"
 
 
@@ -45,6 +48,56 @@ def distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * rows @ pivots.T, 0))
 
 
+def within_border(away: np.ndarray, gaps: np.ndarray, reach: float) -> np.ndarray:
+    """Which pivots' cells lie within ``reach`` of each row, as far as their border tells.
+
+    ``away`` are the rows' distances to the pivots, ``gaps`` those between the pivots.
+    """
+    nearest = away.argmin(1)
+    own = away[np.arange(len(away)), nearest][:, None]
+    return ((away**2 - own**2) / np.maximum(2 * gaps[nearest], 1e-12) <= reach) | (gaps[nearest] < 1e-9)
+
+
+class Cells:
+    """Cells around pivots, and the parts of large cells around pivots of their own.
+
+    A cell that isn't split is one part.  Parts are numbered through all cells.
+    """
+
+    def __init__(self, pivots: np.ndarray, own: dict[int, np.ndarray]):
+        self.pivots, self.own = pivots, own
+        self.gaps = distances(pivots, pivots)
+        self.own_gaps = {c: distances(p, p) for c, p in own.items()}
+        sizes = np.array([len(own.get(c, (0,))) for c in range(len(pivots))])
+        self.first, self.count = np.cumsum(sizes) - sizes, int(sizes.sum())
+
+    def parts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's part, and its distance to the part's pivot."""
+        away = distances(rows, self.pivots)
+        cell = away.argmin(1)
+        part, near = self.first[cell], away.min(1)
+        for c in self.own.keys() & set(cell.tolist()):
+            at = np.flatnonzero(cell == c)
+            inner = distances(rows[at], self.own[c])
+            part[at], near[at] = self.first[c] + inner.argmin(1), inner.min(1)
+        return part, near
+
+    def reached(self, rows: np.ndarray, radius: np.ndarray, reach: float) -> np.ndarray:
+        """Which parts may hold vectors within ``reach`` of each row, given the parts' radii."""
+        away = distances(rows, self.pivots)
+        border = within_border(away, self.gaps, reach)
+        found = np.zeros((len(rows), self.count), bool)
+        for c, first in enumerate(self.first):
+            if c not in self.own:
+                found[:, first] = border[:, c] & (away[:, c] <= radius[first] + reach)
+                continue
+            at = np.flatnonzero(border[:, c])
+            if len(at):
+                inner, parts = distances(rows[at], self.own[c]), slice(first, first + len(self.own[c]))
+                found[at, parts] = within_border(inner, self.own_gaps[c], reach) & (inner <= radius[parts] + reach)
+        return found
+
+
 def compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Counts links within each block and with the rows sent to it.
 
@@ -109,39 +162,49 @@ def compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
 def near_links(classes: DataFrame, cosine: float) -> DataFrame:
     """All links between distinct vectors (node, vector, copies) of one size.
 
-    At most ``PIVOTS`` pivots, their radii and block counts come to the driver.
+    The driver gets at most ``PIVOTS`` pivots, ``PARTS`` more for each large cell, and one row
+    of counts for each part.
     """
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
-    count = classes.count()
-    wanted = min(PIVOTS, -(-count // BLOCK))
-    chosen = classes.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(wanted).collect()
-    pivots = np.array([r.vector for r in chosen], float)
-    pivots /= np.abs(pivots).max(1, keepdims=True)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-    gaps = distances(pivots, pivots)
-
-    @F.arrow_udf("cell int, away double")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        away = distances(unit_rows(vectors), pivots)
-        return pa.StructArray.from_arrays([pa.array(away.argmin(1).astype(np.int32)),
-                                           pa.array(away.min(1))], ["cell", "away"])
-
-    placed = written(classes.select("*", nearest.asNondeterministic()("vector").alias("at"))
-                     .select("node", "vector", "copies", "at.*"), "vector-cells")
-    sizes = {r.cell: r for r in placed.groupBy("cell").agg(
-        F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
-    radius = np.array([sizes[c].radius if c in sizes else -9.0 for c in range(len(pivots))])
-    blocks = np.array([-(-sizes[c].n // BLOCK) if c in sizes else 0 for c in range(len(pivots))])
+    wanted = min(PIVOTS, -(-classes.count() // BLOCK))
+    drawn = F.xxhash64("node", F.lit(1))
+    cells = Cells(unit_rows(classes.orderBy(drawn, "node").limit(wanted).select("vector").toArrow()
+                            .column(0).combine_chunks()), {})
+
+    def placing(known: Cells):
+        def parts(vectors: pa.Array) -> pa.Array:
+            part, away = known.parts(unit_rows(vectors))
+            return pa.StructArray.from_arrays([pa.array(part.astype(np.int32)), pa.array(away)], ["part", "away"])
+        return F.arrow_udf(parts, "part int, away double").asNondeterministic()
+
+    placed = written(classes.select("node", "vector", "copies", placing(cells)("vector").alias("at"))
+                     .select("node", "vector", "copies", F.col("at.part").alias("cell"), "at.away"), "vector-cells")
+
+    def counted(rows: DataFrame, part: str) -> list:
+        return rows.groupBy(part).agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()
+
+    sizes = counted(placed, "cell")
+    large = {r.cell: min(PARTS, -(-r.n // BLOCK)) for r in sizes if r.n > 4 * BLOCK}
+    if large:
+        some = F.row_number().over(Window.partitionBy("cell").orderBy(drawn, "node"))
+        own = (placed.filter(F.col("cell").isin(list(large))).withColumn("rank", some).filter(F.col("rank") <= PARTS)
+               .select("cell", "rank", "vector").toArrow())
+        cell, rank = own.column("cell").to_numpy(), own.column("rank").to_numpy()
+        vectors = unit_rows(own.column("vector").combine_chunks())
+        cells = Cells(cells.pivots, {c: vectors[(cell == c) & (rank <= n)] for c, n in large.items()})
+        sizes = counted(placed.select(placing(cells)("vector").alias("at")).select("at.*"), "part")
+    radius, blocks = np.full(cells.count, -9.0), np.zeros(cells.count, int)
+    for part, n, furthest in sizes:
+        radius[part], blocks[part] = furthest, -(-n // BLOCK)
     first = np.cumsum(blocks) - blocks
 
     @F.arrow_udf("array<struct<block: int, sent: boolean>>")
-    def places(vectors: pa.Array, cells: pa.Array, nodes: pa.Array) -> pa.Array:
-        away, cell = distances(unit_rows(vectors), pivots), cells.to_numpy()
-        home = first[cell] + nodes.to_numpy() % blocks[cell]
-        own = away[np.arange(len(cell)), cell][:, None]
-        border = (away**2 - own**2) / np.maximum(2 * gaps[cell], 1e-12)
-        near = (away <= radius + reach) & ((border <= reach) | (gaps[cell] < 1e-9))
-        near[np.arange(len(cell)), cell] = True
+    def places(vectors: pa.Array, nodes: pa.Array) -> pa.Array:
+        rows = unit_rows(vectors)
+        part = cells.parts(rows)[0]
+        near = cells.reached(rows, radius, reach)
+        near[np.arange(len(rows)), part] = True
+        home = first[part] + nodes.to_numpy() % blocks[part]
         flat, ends = [], [0]
         for row, block in zip(near, home):
             to = [b for c in np.flatnonzero(row) for b in range(first[c], first[c] + blocks[c])
@@ -152,8 +215,7 @@ def near_links(classes: DataFrame, cosine: float) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
             [pa.array(block, pa.int32()), pa.array(sent, pa.bool_())], ["block", "sent"]))
 
-    sent = placed.select("node", "vector", "copies", F.inline(
-        places.asNondeterministic()("vector", "cell", "node")))
+    sent = placed.select("node", "vector", "copies", F.inline(places.asNondeterministic()("vector", "node")))
     return (sent.repartition(int(blocks.sum()), "block").sortWithinPartitions("block", "sent")
             .mapInArrow(lambda batches: compare_blocks(batches, cosine), FOUND))
 

@@ -84,6 +84,19 @@ def test_low_similarities_get_more_tables():
         near_copies.tables_needed(0, 1)
 
 
+def test_clusters_in_a_large_cell_get_parts_of_their_own():
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(20, 16))
+    rows = np.repeat(centres, 30, 0) + rng.normal(scale=0.02, size=(600, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    cells = vectors.Cells(rows[:1], {0: rows[::30]})
+    part, away = cells.parts(rows)
+    radius = np.array([away[part == p].max() for p in range(cells.count)])
+    reached = cells.reached(rows, radius, 0.45)
+    assert np.bincount(part).max() == 30 and reached[np.arange(600), part].all()
+    assert reached.sum(1).mean() < 3
+
+
 def test_a_hub_and_long_paths_are_one_component_each(spark):
     rng = random.Random(5)
     hub = [(0 if i % 2 else 9_999, i) for i in range(1, 4000)] + [(0, 9_999)]
@@ -95,8 +108,10 @@ def test_a_hub_and_long_paths_are_one_component_each(spark):
     assert found == expected
 
 
-def test_vectors_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK", 32)
+@pytest.mark.parametrize("block,pivots", [(32, 1024), (8, 3)])
+def test_vectors_equal_all_pairs(spark, monkeypatch, block, pivots):
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    monkeypatch.setattr(vectors, "PIVOTS", pivots)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8))
     rows = np.vstack([c + rng.normal(scale=s, size=(40, 8)) for c in centres for s in (0.05, 0.4)])
