@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from socialpulse import params
 from socialpulse.functions.expressions import ntz
 from socialpulse.plans import alerts, reports
-from socialpulse.session import job_folder, run_folder
+from socialpulse.session import job_folder, reliable, run_folder
 from socialpulse.sources import outbox, tables
 
 TOP_POSTS_CSV = T.StructType([
@@ -52,8 +52,7 @@ def feed_daily_report(spark: SparkSession, data_dir: str, outbox_path: str, char
                       as_of: dt.datetime = params.DEFAULT_AS_OF) -> DataFrame:
     """Yesterday's feed KPIs published once as a report; the week's series written for a chart."""
     feed = tables.feed_actions(spark, data_dir)
-    kpis = reports.kpis_of_day(feed, params.previous_day(as_of)).withColumn("text", feed_report_text())
-    kpis = kpis.persist()
+    kpis = reliable(reports.kpis_of_day(feed, params.previous_day(as_of)).withColumn("text", feed_report_text()))
     outbox.publish_report(spark, outbox_path, kpis.select(*_report_row(as_of, F.col("text"))))
     first, last = reports.week_before(as_of)
     (reports.kpis_by_day(feed, first, last).coalesce(1)
@@ -132,8 +131,8 @@ def services_daily_report(spark: SparkSession, data_dir: str, outbox_path: str,
     feed = tables.feed_actions(spark, data_dir)
     messages = tables.message_actions(spark, data_dir)
     day = params.previous_day(as_of)
-    changes = reports.service_changes_of_day(feed, messages, day).persist()
-    text = services_report_text(changes, day).persist()
+    changes = reliable(reports.service_changes_of_day(feed, messages, day))
+    text = reliable(services_report_text(changes, day))
     outbox.publish_report(spark, outbox_path, text.select(*_report_row(as_of, F.col("text"))))
     first, last = reports.week_before(as_of)
     (reports.audience_of_days(feed, messages, first, last).coalesce(1)
@@ -149,8 +148,8 @@ def alert_run(spark: SparkSession, data_dir: str, outbox_path: str, chart_dir: s
     The bands of every alerting metric are written for a chart.  Returns the
     outbox after the run.
     """
-    judged = alerts.judge(alerts.series_for(spark, data_dir, as_of)).persist()
-    latest = alerts.verdicts(judged).persist()
+    judged = reliable(alerts.judge(alerts.series_for(spark, data_dir, as_of)))
+    latest = reliable(alerts.verdicts(judged))
     (alerts.chart_series(judged, latest).where(F.col("alerting")).coalesce(1)
      .write.parquet(run_folder(chart_dir, "alert_bands")))
     return outbox.publish(spark, outbox_path, alerts.alert_messages(latest))

@@ -42,6 +42,8 @@ from socialpulse.streaming import microbatch as mb
 
 WINDOW = dt.timedelta(minutes=15)
 DEFAULT_DELAY = dt.timedelta(hours=1)
+#: A running stream waits so long, in event time, for a source that has gone silent.
+DEFAULT_IDLE = dt.timedelta(hours=6)
 KINDS = ("feed", "message")
 
 # Feed buckets kept in the series tail: the rolling frames of the newest
@@ -136,8 +138,9 @@ def judge_new_buckets(history: DataFrame, new: DataFrame) -> DataFrame:
 class MetricsBatch:
     """The foreachBatch function of the metrics (and alerts) stream."""
 
-    def __init__(self, state: str, delay: dt.timedelta, outbox_path: str | None = None):
-        self.state, self.delay, self.outbox_path = state, delay, outbox_path
+    def __init__(self, state: str, delay: dt.timedelta, outbox_path: str | None = None,
+                 idle: dt.timedelta | None = None):
+        self.state, self.delay, self.outbox_path, self.idle = state, delay, outbox_path, idle
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -168,14 +171,15 @@ class MetricsBatch:
         mb.write_by_day(partials, f"{state}/partials", batch_id, "window_day")
         latest = dict.fromkeys(KINDS) | {
             r.kind: r.ts for r in batch.groupBy("kind").agg(F.max("ts").alias("ts")).collect()}
-        new_wm = mb.watermark(mb.advanced(mb.marks_before(spark, state, batch_id), latest), self.delay)
+        new_wm = mb.watermark(mb.advanced(mb.marks_before(spark, state, batch_id), latest, self.idle),
+                              self.delay)
         if new_wm is not None and (wm is None or new_wm > wm):
             emitted = window_metrics(self._partials_closing(spark, wm, new_wm, batch_id))
         else:
             emitted = spark.createDataFrame([], METRICS)
         self._emit(spark, emitted, f"{state}/metrics", f"{state}/judged", batch_id,
                    lambda: self._tail_before(spark, batch_id), f"{state}/tail")
-        mb.record_marks(spark, state, batch_id, latest)
+        mb.record_marks(spark, state, batch_id, latest, self.idle)
 
     def _partials_closing(self, spark: SparkSession, wm: dt.datetime | None,
                           new_wm: dt.datetime, batch_id: int) -> DataFrame:
@@ -250,10 +254,16 @@ def _closing(wm: dt.datetime | None, new_wm: dt.datetime | None):
 
 def run(spark: SparkSession, feed_dir: str, message_dir: str, state: str,
         delay: dt.timedelta = DEFAULT_DELAY, outbox_path: str | None = None,
-        available_now: bool = True, max_files_per_trigger: int = 1):
-    """Start the stream (checkpoint under ``state``); with available_now it stops when caught up."""
+        available_now: bool = True, max_files_per_trigger: int = 1,
+        idle: dt.timedelta | None = DEFAULT_IDLE):
+    """Start the stream (checkpoint under ``state``); with available_now it stops when caught up.
+
+    When one source is silent for longer than ``idle``, the other's windows close without it.
+    Its later rows may then be late.  None waits for ever, which suits a backlog whose files
+    cover different spans.
+    """
     writer = (event_stream(spark, feed_dir, message_dir, max_files_per_trigger).writeStream
-              .foreachBatch(MetricsBatch(state, delay, outbox_path))
+              .foreachBatch(MetricsBatch(state, delay, outbox_path, idle))
               .option("checkpointLocation", f"{state}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -262,9 +272,10 @@ def run(spark: SparkSession, feed_dir: str, message_dir: str, state: str,
 
 def run_to_end(spark: SparkSession, feed_dir: str, message_dir: str, state: str,
                delay: dt.timedelta = DEFAULT_DELAY, outbox_path: str | None = None,
-               close: bool = True, max_files_per_trigger: int = 1) -> None:
+               close: bool = True, max_files_per_trigger: int = 1,
+               idle: dt.timedelta | None = None) -> None:
     """Process every file present now, then, if ``close``, declare the input finished."""
-    query = run(spark, feed_dir, message_dir, state, delay, outbox_path, True, max_files_per_trigger)
+    query = run(spark, feed_dir, message_dir, state, delay, outbox_path, True, max_files_per_trigger, idle)
     query.awaitTermination()
     if close:
         MetricsBatch(state, delay, outbox_path).close_input(spark)

@@ -149,10 +149,19 @@ def watermark(marks: Marks, delay: dt.timedelta) -> dt.datetime | None:
     return min(marks.values()) - delay
 
 
-def advanced(marks: Marks, latest: Marks) -> Marks:
-    """``marks`` moved on to the event times in ``latest`` that are larger."""
-    return {source: max([t for t in (marks.get(source), latest.get(source)) if t], default=None)
-            for source in marks | latest}
+def advanced(marks: Marks, latest: Marks, idle: dt.timedelta | None = None) -> Marks:
+    """``marks`` moved on to the event times in ``latest`` that are larger.
+
+    A source that is silent must not hold up the others for ever: with ``idle`` no mark stays
+    further than that behind the newest one.  Marks only grow, so the watermark never falls
+    when the source comes back.
+    """
+    moved = {source: max([t for t in (marks.get(source), latest.get(source)) if t], default=None)
+             for source in marks | latest}
+    newest = max([t for t in moved.values() if t], default=None)
+    if idle is None or newest is None:
+        return moved
+    return {source: max(t or newest - idle, newest - idle) for source, t in moved.items()}
 
 
 def marks_before(spark: SparkSession, state: str, batch_id: int | None) -> Marks:
@@ -173,12 +182,13 @@ def last_batch(spark: SparkSession, state: str) -> int | None:
     return read_batches(spark, f"{state}/marks", MARKS).agg(F.max("batch_id")).first()[0]
 
 
-def record_marks(spark: SparkSession, state: str, batch_id: int, latest: Marks) -> None:
+def record_marks(spark: SparkSession, state: str, batch_id: int, latest: Marks,
+                 idle: dt.timedelta | None = None) -> None:
     """Record each source's largest event time so far; written last, after the batch's outputs.
 
     ``latest`` has this batch's times, None for a source without rows.
     """
-    marks = advanced(marks_before(spark, state, batch_id), latest)
+    marks = advanced(marks_before(spark, state, batch_id), latest, idle)
     write_batch(spark.createDataFrame(list(marks.items()), MARKS).coalesce(1), f"{state}/marks", batch_id)
 
 

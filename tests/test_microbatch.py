@@ -62,3 +62,17 @@ def test_watermark_waits_for_the_source_behind():
     assert marks == {"feed": noon, "message": noon - 6 * hour}
     assert mb.watermark(marks, hour) == noon - 7 * hour
     assert mb.watermark({}, hour) is None
+
+
+def test_a_silent_source_holds_the_others_up_only_for_the_idle_time():
+    hour = dt.timedelta(hours=1)
+    noon = dt.datetime(2022, 3, 1, 12)
+    marks, before = {}, None
+    # The messenger sends once, is silent for a day and comes back with old rows, then new ones.
+    sent = [noon, None, None, noon + 10 * hour, noon + 25 * hour]
+    for i, message in enumerate(sent):
+        marks = mb.advanced(marks, {"feed": noon + i * 8 * hour, "message": message}, 6 * hour)
+        now = mb.watermark(marks, hour)
+        assert now >= noon + i * 8 * hour - 7 * hour and (before is None or now >= before)
+        before = now
+    assert mb.watermark(mb.advanced({}, {"feed": noon, "message": None}, 6 * hour), hour) == noon - 7 * hour

@@ -72,3 +72,21 @@ def test_sources_with_files_of_different_spans_lose_no_row(spark, tmp_path):
     sums = {r.metric: r.n for r in metrics_stream.emitted_metrics(spark, state)
             .groupBy("metric").agg(F.sum("value").alias("n")).collect()}
     assert (sums["views"], sums["messages"]) == (18.0, 9.0)
+
+
+def test_feed_windows_close_while_the_messenger_is_silent(spark, tmp_path):
+    # Made-up arrivals: two days of feed files, and messages on the first morning only.
+    start, hour = dt.datetime(2022, 3, 1), dt.timedelta(hours=1)
+    for i in range(2):
+        rows = [{"user_id": h, "post_id": 5, "action": "view", "time": start + (24 * i + h) * hour} for h in range(24)]
+        _write(spark, [tuple(r.get(f.name) for f in tables.FEED_ACTIONS_RAW.fields) for r in rows],
+               tables.FEED_ACTIONS_RAW, str(tmp_path / f"feed/part={i}"))
+    message = {"user_id": 1, "reciever_id": 9, "time": start}
+    _write(spark, [tuple(message.get(f.name) for f in tables.MESSAGE_ACTIONS_RAW.fields)], tables.MESSAGE_ACTIONS_RAW,
+           str(tmp_path / "messages/part=0"))
+    newest = {}
+    for name, idle in (("waiting", None), ("going on", 6 * hour)):
+        state = str(tmp_path / name)
+        metrics_stream.run_to_end(spark, str(tmp_path / "feed"), str(tmp_path / "messages"), state, close=False, idle=idle)
+        newest[name] = metrics_stream.emitted_metrics(spark, state).agg(F.max("ts")).first()[0]
+    assert newest["waiting"] is None and newest["going on"] == start + 40 * hour - hour
