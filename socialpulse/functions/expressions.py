@@ -50,6 +50,13 @@ def bucket_15min(ts: Column) -> Column:
     return F.window(ts, f"{BUCKET_MINUTES} minutes").start
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``, fractions included, as a double."""
+    span = end - start
+    return (F.extract(F.lit("DAY"), span) * 86_400 + F.extract(F.lit("HOUR"), span) * 3_600
+            + F.extract(F.lit("MINUTE"), span) * 60 + F.extract(F.lit("SECOND"), span)).cast("double")
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as a double; null when the denominator is 0 or null."""
     return F.try_divide(F.col(numerator).cast("double") if isinstance(numerator, str)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from socialpulse.functions.expressions import BUCKET_MINUTES, bucket_15min
+from socialpulse.functions.expressions import BUCKET_MINUTES, bucket_15min, seconds_between
 from socialpulse.operators.asof import asof_join
 from socialpulse.session import reliable
 from socialpulse.sources import tables
@@ -32,12 +32,10 @@ def gaps(totals: DataFrame) -> DataFrame:
     """The runs of empty buckets between two buckets with rows, each as long as it can be."""
     width = F.expr(f"INTERVAL {BUCKET_MINUTES} MINUTES")
     after = F.lead("bucket").over(Window.partitionBy("service").orderBy("bucket"))
-    span = F.col("gap_end") - F.col("gap_start")
-    minutes = (F.extract(F.lit("DAY"), span) * 1440 + F.extract(F.lit("HOUR"), span) * 60
-               + F.extract(F.lit("MINUTE"), span))
+    seconds = seconds_between(F.col("gap_start"), F.col("gap_end"))
     return (totals.select("service", (F.col("bucket") + width).alias("gap_start"), after.alias("gap_end"))
             .where(F.col("gap_end") > F.col("gap_start"))
-            .withColumn("buckets", (minutes / BUCKET_MINUTES).cast("long")))
+            .withColumn("buckets", (seconds / (60 * BUCKET_MINUTES)).cast("long")))
 
 
 def with_usual_rows(found: DataFrame, totals: DataFrame, days: int = DAYS) -> DataFrame:

@@ -11,6 +11,7 @@ from socialpulse.operators import two_sample
 from socialpulse.plans.etl_sql import AGE_BAND_SQL
 from socialpulse.plans.experiments import experiment_arm_days, experiment_span, experiment_units
 from socialpulse.plans.experiments_sql import welch_sql
+from socialpulse.session import reliable
 from socialpulse.sources import tables
 
 DIMENSIONS = ("gender", "age", "os", "country", "source")
@@ -95,6 +96,51 @@ def experiment_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_of(tables.feed_actions(spark, data_dir), tables.ab_experiments(spark, data_dir))
 
 
+def adjusted_effects(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Effects on linearized likes, less what each user's linearized likes before the start foretold.
+
+    The slope ``theta`` of likes during the experiment on those of as many days before is
+    fitted over both arms.  Users without earlier rows have 0 there.  ``variance_left`` is the
+    share of the squared standard error that remains.
+    """
+    control, treatment = F.col("control_group"), F.col("treatment_group")
+    now = experiment_units(feed, experiments)
+    rates = (now.where(F.col("exp_group") == control).groupBy("experiment_id")
+             .agg(ratio(F.sum("likes"), F.sum("views")).alias("rate")))
+    days = experiments.select("experiment_id", F.explode(F.sequence(
+        F.date_sub("start_date", F.date_diff("end_date", "start_date") + 1), F.date_sub("start_date", 1))).alias("day"))
+    span = days.agg(F.min("day"), F.max("day")).first()
+    before = (feed.where(on_days(F.col("ts"), *span)).groupBy(F.to_date("ts").alias("day"), "user_id")
+              .agg(count_action("like").alias("likes"), count_action("view").alias("views"))
+              .join(days, "day").groupBy("experiment_id", "user_id")
+              .agg(F.sum("likes").alias("likes_before"), F.sum("views").alias("views_before")))
+    earlier = F.coalesce(F.col("likes_before") - F.col("rate") * F.col("views_before"), F.lit(0.0))
+    units = reliable(now.join(rates, "experiment_id").join(before, ["experiment_id", "user_id"], "left")
+                     .where(F.col("rate").isNotNull())
+                     .select("experiment_id", F.when(F.col("exp_group") == control, F.lit(True)).when(
+                         F.col("exp_group") == treatment, F.lit(False)).alias("is_control"),
+                         (F.col("likes") - F.col("rate") * F.col("views")).alias("y"), earlier.alias("x")))
+    slopes = units.groupBy("experiment_id").agg(F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("theta"))
+    adjusted = units.join(slopes, "experiment_id").withColumn("adjusted", F.col("y") - F.col("theta") * F.col("x"))
+
+    def squared_error(value: str):
+        arms = [F.when(arm, F.col(value)) for arm in (F.col("is_control"), ~F.col("is_control"))]
+        return F.var_samp(arms[0]) / F.count(arms[0]) + F.var_samp(arms[1]) / F.count(arms[1])
+
+    left = adjusted.groupBy("experiment_id", "theta").agg(ratio(squared_error("adjusted"), squared_error("y")).alias("left"))
+    tests = two_sample.welch(adjusted, "adjusted", F.col("is_control"), by=["experiment_id"])
+    return (experiments.select("experiment_id").distinct().join(tests.join(left, "experiment_id"), "experiment_id", "left")
+            .na.fill(0, ["n_control", "n_treatment"])
+            .select("experiment_id", "n_control", "n_treatment", "theta",
+                    (F.col("mean_treatment") - F.col("mean_control")).alias("effect"),
+                    F.when(F.col("t").isNotNull(), F.col("left")).alias("variance_left"), "t", "df", "p_value"))
+
+
+def experiment_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's effect on likes, made sharper by the users' behaviour before its start."""
+    return adjusted_effects(tables.feed_actions(spark, data_dir), tables.ab_experiments(spark, data_dir))
+
+
 _ROWS = f"""
 r AS (SELECT e.*, f.exp_group, f.user_id, f.action, CAST(f.gender AS VARCHAR) AS gender,
              CASE WHEN f.age IS NOT NULL THEN {AGE_BAND_SQL.replace("age <", "f.age <")} END AS age, f.os, f.country, f.source

@@ -61,3 +61,41 @@ def test_the_time_before_is_judged_as_any_experiment(spark, sf001):
         users = (tables.feed_actions(spark, sf001).where(F.to_date("ts").between(e.start_date, e.end_date))
                  .where(F.col("exp_group") == e.control_group).select("user_id").distinct().count())
         assert found[e.experiment_id].n_control == users
+
+
+def test_adjusted_effects_equal_a_plain_version(spark, sf001):
+    feed = tables.feed_actions(spark, sf001).select("user_id", "exp_group", "action", F.to_date("ts").alias("day")).toPandas()
+    found = {r.experiment_id: r for r in segments.experiment_adjusted_effects(spark, sf001).collect()}
+    for e in tables.ab_experiments(spark, sf001).collect():
+        length = dt.timedelta(days=(e.end_date - e.start_date).days + 1)
+
+        def totals(first, last, by):
+            rows = feed[(feed.day >= first) & (feed.day <= last)]
+            return rows.groupby(by).action.agg(likes=lambda a: (a == "like").sum(), views=lambda a: (a == "view").sum())
+
+        now = totals(e.start_date, e.end_date, ["exp_group", "user_id"]).reset_index()
+        now = now[now.exp_group.isin([e.control_group, e.treatment_group])]
+        control = now.exp_group == e.control_group
+        rate = now[control].likes.sum() / now[control].views.sum()
+        before = totals(e.start_date - length, e.start_date - dt.timedelta(days=1), ["user_id"])
+        before = now[["user_id"]].join(before, on="user_id").fillna(0)
+        y, x = now.likes - rate * now.views, before.likes - rate * before.views
+        theta = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
+        adjusted, row = y - theta * x, found[e.experiment_id]
+        errors = [v[control].var() / control.sum() + v[~control].var() / (~control).sum() for v in (adjusted, y)]
+        effect = adjusted[~control].mean() - adjusted[control].mean()
+        assert (row.n_control, row.n_treatment) == (control.sum(), (~control).sum())
+        assert (row.theta, row.effect, row.variance_left, row.t) == pytest.approx(
+            (theta, effect, errors[0] / errors[1], -effect / errors[0] ** 0.5))
+
+
+def test_without_earlier_rows_nothing_is_adjusted(spark, sf001):
+    first, last, pairs = dt.date(2022, 3, 15), dt.date(2022, 3, 21), [(1, 2), (0, 3)]
+    feed = tables.feed_actions(spark, sf001).where(F.to_date("ts") >= first)
+    listed = "experiment_id long, control_group int, treatment_group int, start_date date, end_date date"
+    table = spark.createDataFrame([(c, c, t, first, last) for c, t in pairs] + [(9, 77, 78, first, last)], listed)
+    found = {r.experiment_id: r for r in segments.adjusted_effects(feed, table).collect()}
+    for plain in experiments.welch_linearized(spark, sf001, first, last, pairs).collect():
+        row = found[plain.control]
+        assert (row.theta, row.variance_left) == (0.0, 1.0) and row.p_value == pytest.approx(plain.p_value)
+    assert tuple(found[9])[1:] == (0, 0, None, None, None, None, None, None)
