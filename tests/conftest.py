@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("feed_actions", "message_actions", "ab_experiments", "summary_history",
-          "alert_history")
+          "alert_history", "feed_deliveries")
 
 
 def data_root() -> str:
