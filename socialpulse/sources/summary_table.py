@@ -3,27 +3,48 @@
 Loads are idempotent by day: a day that already has any row (even a partial
 load) is skipped, so a rerun or a resumed backfill adds nothing twice.
 Repairs replace whole days and leave the other days untouched.
+
+The table only grows: every write adds its rows under a newer ``revision``, and readers
+see each day's newest one.  A repair that is stopped half-way leaves each day either as it
+was or repaired, and no file is ever removed.  Read the folder with ``read_summary_table``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialpulse.sources.tables import SUMMARY, SUMMARY_COLUMNS
 
 
+#: Files without the column, from loads by other jobs, hold a day's first revision.
+STORED = T.StructType([*SUMMARY.fields, T.StructField("revision", T.LongType())])
+
+
 def create_summary_table(spark: SparkSession, path: str) -> None:
     """Create the empty, typed table at ``path`` unless it already exists."""
-    (spark.createDataFrame([], SUMMARY).write.mode("ignore")
+    (spark.createDataFrame([], STORED).write.mode("ignore")
      .partitionBy("event_date").parquet(path))
 
 
 def read_summary_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY).parquet(path).select(*SUMMARY_COLUMNS)
+    """The rows of each day's newest revision."""
+    revision = F.coalesce("revision", F.lit(0))
+    newest = F.max(revision).over(Window.partitionBy("event_date"))
+    # A replaced day also has a row without counters, which marks it even if nothing is left.
+    return (spark.read.schema(STORED).parquet(path).withColumn("is_newest", revision == newest)
+            .where(F.col("is_newest") & F.col("views").isNotNull()).select(*SUMMARY_COLUMNS))
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` as the newest revision of their days: one file per day, a few dozen rows."""
+    (rows.withColumn("revision", F.lit(time.time_ns() // 1000)).repartition("event_date")
+     .write.mode("append").partitionBy("event_date").parquet(path))
 
 
 def loaded_days(summary: DataFrame) -> DataFrame:
@@ -49,10 +70,7 @@ def append_missing_days(spark: SparkSession, path: str, rows: DataFrame) -> None
     """Append the rows of every day the table does not hold yet, in one commit."""
     create_summary_table(spark, path)
     present = read_summary_table(spark, path).select("event_date").distinct()
-    new = rows.join(present, "event_date", "left_anti").select(*SUMMARY_COLUMNS)
-    # The summary is a few dozen rows per day: one file per day partition.
-    (new.repartition("event_date").write.mode("append")
-     .partitionBy("event_date").parquet(path))
+    _append(rows.join(present, "event_date", "left_anti").select(*SUMMARY_COLUMNS), path)
 
 
 def replace_days(spark: SparkSession, path: str, rows: DataFrame,
@@ -60,15 +78,6 @@ def replace_days(spark: SparkSession, path: str, rows: DataFrame,
     """Replace every listed day by its rows in ``rows`` (no rows empties the day)."""
     days = sorted(set(days))
     create_summary_table(spark, path)
-    fresh = rows.where(F.col("event_date").isin(days)).select(*SUMMARY_COLUMNS).persist()
-    try:
-        with_rows = {r.event_date for r in fresh.select("event_date").distinct().collect()}
-        (fresh.repartition("event_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(path))
-        empty = spark.createDataFrame([], SUMMARY).drop("event_date")
-        for day in days:
-            if day not in with_rows:
-                empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={day}")
-    finally:
-        fresh.unpersist()
+    marks = spark.createDataFrame([(day,) for day in days], "event_date date")
+    fresh = rows.where(F.col("event_date").isin(days)).select(*SUMMARY_COLUMNS)
+    _append(fresh.unionByName(marks, allowMissingColumns=True), path)

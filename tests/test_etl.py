@@ -162,6 +162,21 @@ def test_repair_replaces_days(spark, sf001, summary_path):
     assert emptied.where(F.col("event_date") == dt.date(2022, 2, 20)).count() > 0
 
 
+def test_a_repair_removes_no_file_and_an_emptied_day_can_be_loaded_again(spark, tmp_path):
+    path, day = tmp_path / "summary", dt.date(2022, 3, 1)
+    rows = [(day, 1, "19-24", "iOS", n, 1, 1, 1, 1, 1) for n in (1, 2)]
+    first, second = (spark.createDataFrame([row], tables.SUMMARY) for row in rows)
+    read = lambda: list(map(tuple, summary_table.read_summary_table(spark, str(path)).collect()))
+    summary_table.append_missing_days(spark, str(path), first)
+    before = set(path.rglob("*.parquet"))
+    summary_table.replace_days(spark, str(path), second, [day])
+    assert read() == rows[1:] and before < set(path.rglob("*.parquet"))
+    summary_table.replace_days(spark, str(path), first.limit(0), [day])
+    assert read() == []
+    summary_table.append_missing_days(spark, str(path), first)
+    assert read() == rows[:1]
+
+
 def test_missing_ranges_are_the_gaps_between_loaded_days(spark, tmp_path):
     path = str(tmp_path / "summary")
 
