@@ -15,8 +15,8 @@ Each micro-batch:
 4. writes the rest as that batch of the typed table, laid out by event date
    first (``event_date=D/batch_id=N``), so step 3 never lists old days.
 
-A replayed batch overwrites its own outputs and compares only with earlier
-batches, so a restart from the checkpoint neither loses nor repeats rows.
+A replayed batch writes its outputs to a new attempt, which readers prefer, and compares only
+with earlier batches, so a restart from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations

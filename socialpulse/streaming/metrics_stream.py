@@ -22,7 +22,7 @@ micro-batch:
 
 Spark's built-in windowed aggregation would drop late rows without a trace;
 keeping the watermark in the job gives a late-rows side output, and the
-per-batch overwrite makes a replayed batch idempotent, so a restart from the
+new attempt of a replayed batch takes the place of the earlier one, so a restart from the
 checkpoint neither loses nor repeats anything.
 """
 
