@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -358,36 +359,40 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
             .withColumn("ctr", ratio("likes", "views")))
 
 
-def _method_rows(result: DataFrame, method: str, statistic: str) -> DataFrame:
-    return result.select("experiment_id", F.lit(method).alias("method"),
-                         F.col("n_control").cast("long").alias("n_control"),
-                         F.col("n_treatment").cast("long").alias("n_treatment"),
-                         F.col(statistic).alias("statistic"), "p_value")
+def compared_values(units: DataFrame, buckets: int, alpha: float) -> DataFrame:
+    """What the tests of an experiment compare, as long rows: compared, exp_group, value.
 
-
-def all_experiment_tests(units: DataFrame, buckets: int = 50, alpha: float = 5.0) -> DataFrame:
-    """The six deterministic tests of every experiment in ``units``, as long rows."""
-    by = ["experiment_id"]
-    ctl = _is_control(F.col("control_group"), F.col("treatment_group"))
-    b = bucket_rates(units, buckets, by=["experiment_id", "control_group", "treatment_group"])
-    s = smooth_ctr(units, alpha, by=["experiment_id", "control_group", "treatment_group"])
+    Each user has a ctr, a smoothed and a linearized value, each hash bucket one pooled ctr.
+    """
+    by = ["experiment_id", "control_group", "treatment_group"]
     control_rate = (units.where(F.col("exp_group") == F.col("control_group"))
                     .groupBy("experiment_id")
                     .agg(ratio(F.sum("likes"), F.sum("views")).alias("control_ctr")))
-    lin = units.join(control_rate, "experiment_id", "left") \
-        .withColumn("lin_likes", F.col("likes") - F.col("control_ctr") * F.col("views"))
-    parts = [
-        _method_rows(two_sample.welch(units, "ctr", ctl, by), "welch_ctr", "t"),
-        _method_rows(two_sample.mann_whitney(units, "ctr", ctl, by), "mann_whitney_ctr", "u"),
-        _method_rows(two_sample.welch(b, "bucket_ctr", ctl, by), "welch_buckets", "t"),
-        _method_rows(two_sample.mann_whitney(b, "bucket_ctr", ctl, by), "mann_whitney_buckets", "u"),
-        _method_rows(two_sample.welch(s, "smoothed_ctr", ctl, by), "welch_smoothed", "t"),
-        _method_rows(two_sample.welch(lin, "lin_likes", ctl, by), "welch_linearized", "t"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    users = smooth_ctr(units, alpha, by).join(control_rate, "experiment_id", "left")
+    values = {"ctr": F.col("ctr"), "smoothed": F.col("smoothed_ctr"),
+              "linearized": F.col("likes") - F.col("control_ctr") * F.col("views")}
+    of_users = users.select(*by, "exp_group", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("compared"), value.alias("value")) for name, value in values.items()])))
+    return of_users.unionByName(bucket_rates(units, buckets, by).select(
+        *by, "exp_group", F.lit("buckets").alias("compared"), F.col("bucket_ctr").alias("value")))
+
+
+def all_experiment_tests(units: DataFrame, buckets: int = 50, alpha: float = 5.0) -> DataFrame:
+    """The six deterministic tests of every experiment in ``units``, as long rows.
+
+    Each kind of test runs once, over all experiments and compared values together.
+    """
+    values, by = compared_values(units, buckets, alpha), ["experiment_id", "compared"]
+    is_control = _is_control(F.col("control_group"), F.col("treatment_group"))
+    ranked = values.where(F.col("compared").isin("ctr", "buckets"))
+    return reduce(DataFrame.unionByName, [
+        tests.select("experiment_id", F.concat(F.lit(f"{test}_"), "compared").alias("method"),
+                     F.col("n_control").cast("long").alias("n_control"),
+                     F.col("n_treatment").cast("long").alias("n_treatment"),
+                     F.col(statistic).alias("statistic"), "p_value")
+        for test, statistic, tests in (
+            ("welch", "t", two_sample.welch(values, "value", is_control, by)),
+            ("mann_whitney", "u", two_sample.mann_whitney(ranked, "value", is_control, by)))])
 
 
 def report_of(feed: DataFrame, experiments: DataFrame) -> DataFrame:
