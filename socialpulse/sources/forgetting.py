@@ -16,6 +16,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +38,14 @@ def stored_schema(spark: SparkSession, table: str, *more: T.StructField) -> T.St
 
 def newest_runs(spark: SparkSession, stored: str) -> dict:
     """The run that holds each replaced day: a row per day, whatever the number of events."""
-    log = f"{stored}/replaced"
-    spark.createDataFrame([], REPLACED).write.mode("ignore").parquet(log)
-    return dict(spark.read.schema(REPLACED).parquet(log).groupBy("event_date").agg(F.max("run")).collect())
+    try:
+        log = spark.read.schema(REPLACED).parquet(f"{stored}/replaced")
+    except AnalysisException as missing:
+        # Nobody has been forgotten yet.
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return dict(log.groupBy("event_date").agg(F.max("run")).collect())
 
 
 def stored_events(spark: SparkSession, stored: str, table: str) -> DataFrame:
@@ -119,10 +125,8 @@ def unused_folders(spark: SparkSession, stored: str) -> DataFrame:
     Run it while no users are being forgotten, as the folders of a running job are not in use yet.
     """
     stored = stored.rstrip("/")
-    newest_runs(spark, stored)
-    now = (spark.read.schema(REPLACED).parquet(f"{stored}/replaced")
-           .groupBy(F.coalesce(F.col("event_date").cast("string"), F.lit("")).alias("day"))
-           .agg(F.max("run").alias("newest")))
+    now = spark.createDataFrame([(str(day or ""), run) for day, run in newest_runs(spark, stored).items()],
+                                "day string, newest string")
     files = reduce(DataFrame.union, [
         spark.read.format("binaryFile").option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.parquet").load(f"{stored}/{part}*").select("path")
