@@ -3,7 +3,8 @@
 Each load takes the deliveries of all dates that no earlier load took.  It keeps the events that
 are new, then adds a version for every day they belong to; earlier versions stay as they are.
 A load counts once its dates are recorded, which happens last.  After a stop the next load has
-the same number and repeats the work, and readers see only its rows.
+the same number and repeats the work, and readers see only its rows.  Events are stored by day,
+and a load reads only the days that it has events for, however long the history is.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from socialpulse.session import job_folder
 from socialpulse.sources import ingest, tables
 from socialpulse.streaming import microbatch as mb
 
-LOADS = T.StructType([T.StructField("load_date", T.DateType())])
+#: The dates that each finished load took, and the run that holds its events.
+LOADS = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("run", T.StringType())])
 _TYPES = {f.name: f.dataType for f in tables.FEED_ACTIONS_RAW}
-EVENTS = T.StructType([*[T.StructField(c, _TYPES["time" if c == "ts" else c]) for c in tables.FEED_COLUMNS], *LOADS])
+EVENTS = T.StructType([*[T.StructField(c, _TYPES["time" if c == "ts" else c]) for c in tables.FEED_COLUMNS], LOADS["load_date"]])
 QUARANTINE = T.StructType([*EVENTS, T.StructField("reason", T.StringType())])
 DELIVERIES_RAW = T.StructType([T.StructField("arrived", T.TimestampNTZType()), *tables.FEED_ACTIONS_RAW])
 VERSIONS = T.StructType([T.StructField("day", T.DateType()), T.StructField("load_date", T.DateType()),
@@ -61,6 +63,18 @@ def versions_of(events: DataFrame) -> DataFrame:
             .withColumn("ctr", ratio("likes", "views")).select(*VERSIONS.fieldNames()))
 
 
+def events_of(spark: SparkSession, state: str, days: list[dt.date] | None = None, running: str | None = None) -> DataFrame:
+    """The stored events of finished loads and of the run ``running``, of all days or of ``days`` only."""
+    loads = mb.read_batches(spark, f"{state}/loads", LOADS).select("run").distinct().collect()
+    runs = [run for (run,) in loads] + [running] * (running is not None)
+    if not runs:
+        return spark.createDataFrame([], EVENTS)
+    stored_by = T.StructType([*EVENTS, T.StructField("event_date", T.DateType()), T.StructField("run", T.StringType())])
+    # Both conditions are on partition columns: files of other days are not opened.
+    events = spark.read.schema(stored_by).parquet(f"{state}/events").where(F.col("run").isin(runs))
+    return (events if days is None else events.where(F.col("event_date").isin(days))).select(*EVENTS.fieldNames())
+
+
 def load_restatements(spark: SparkSession, data_dir: str, state: str, until: dt.date | None = None) -> DataFrame:
     """Take the deliveries up to ``until`` that were not taken yet; return all versions stored so far.
 
@@ -70,16 +84,18 @@ def load_restatements(spark: SparkSession, data_dir: str, state: str, until: dt.
     number = (loads.agg(F.max("batch_id")).first()[0] or 0) + 1
     rows = deliveries(spark, data_dir).join(loads.select("load_date"), "load_date", "left_anti").select(*EVENTS.fieldNames())
     rows = rows if until is None else rows.where(F.col("load_date") <= F.lit(until))
-    dates = rows.select("load_date").distinct().coalesce(1)
+    dates, run = rows.select("load_date").distinct().coalesce(1), mb.new_attempt()
     if not dates.isEmpty():
         valid, bad = ingest.split_valid(rows, ingest.feed_checks(rows))
         mb.write_batch(bad.select(*QUARANTINE.fieldNames()), f"{state}/quarantine", number)
-        mb.write_batch(first_seen(valid, mb.read_batches(spark, f"{state}/events", EVENTS, before=number)).select(*EVENTS.fieldNames()),
-                       f"{state}/events", number)
-        events = mb.read_batches(spark, f"{state}/events", EVENTS, before=number + 1)
-        fresh = versions_of(events).join(dates, "load_date", "left_semi")
+        days = [day for (day,) in valid.select(F.to_date("ts")).distinct().collect()]
+        new = first_seen(valid, events_of(spark, state, days)).withColumns({"event_date": F.to_date("ts"), "run": F.lit(run)})
+        # Most events are of the latest day: Spark splits it over several files and merges small days.
+        (new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date", "run")
+         .parquet(f"{state}/events"))
+        fresh = versions_of(events_of(spark, state, days, run)).join(dates, "load_date", "left_semi")
         mb.write_batch(fresh.select(*VERSIONS.fieldNames()), f"{state}/versions", number)
-        mb.write_batch(dates, f"{state}/loads", number)
+        mb.write_batch(dates.withColumn("run", F.lit(run)), f"{state}/loads", number)
     return stored(spark, state, "versions", VERSIONS)
 
 
