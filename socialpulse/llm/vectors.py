@@ -4,9 +4,10 @@ Vectors of length one lie within ``sqrt(2 - 2 * cosine)`` of each other exactly
 their cosine is that high.  Pivots split them into cells by the nearest pivot.  By the
 triangle inequality a vector can only have partners in a cell if it lies within the
 cell's radius plus that distance of the pivot, and within that distance of the border
-between both cells; only there is it sent besides its own cell.  Large cells are split again
-by pivots of their own, under the same two conditions.  What is still large is cut into blocks
-that are compared with each other, so no task holds more than two blocks.
+between both cells.  Large cells are split again by pivots of their own, under the same two
+conditions.  Cells are cut into blocks, each stored once as one row, and a nested-loop join
+brings together the blocks that may have links.  It reads them where they are stored, so the
+disk in use grows with the vectors, not with the pairs of blocks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialpulse.llm.corpus import written
 from socialpulse.llm.links import join_labels, linked_groups
@@ -27,12 +29,18 @@ BLOCK = 2048
 PIVOTS = 1024
 #: Pivots that a large cell gets of its own, at most.
 PARTS = 64
+BLOCKS = "block int, part int, reached array<int>, nodes binary, copies binary, vectors binary"
 FOUND = "node long, links long, root long"
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one size as rows of length one, in double precision."""
-    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
+    return scaled(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
+
+
+def scaled(rows: np.ndarray) -> np.ndarray:
+    """Rows brought to length one, in double precision."""
+    rows = rows.astype(float)
     rows = rows / np.abs(rows).max(1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -70,6 +78,7 @@ class Cells:
         self.own_gaps = {c: distances(p, p) for c, p in own.items()}
         sizes = np.array([len(own.get(c, (0,))) for c in range(len(pivots))])
         self.first, self.count = np.cumsum(sizes) - sizes, int(sizes.sum())
+        self.centres = np.concatenate([own.get(c, pivots[c:c + 1]) for c in range(len(pivots))])
 
     def parts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's part, and its distance to the part's pivot."""
@@ -98,64 +107,56 @@ class Cells:
         return found
 
 
-def compare_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Counts links within each block and with the rows sent to it.
+class Block:
+    """The rows of one stored block, and the ball around its part's centre that holds them."""
+
+    def __init__(self, row: dict, kind: type, cells: Cells, radius: np.ndarray):
+        self.number, self.centre, self.radius = row["block"], cells.centres[row["part"]][None], radius[row["part"]]
+        self.nodes, self.copies = np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["copies"], np.int64)
+        self.rows = scaled(np.frombuffer(row["vectors"], kind).reshape(len(self.nodes), -1))
+
+    def near(self, other: Block, reach: float) -> np.ndarray:
+        """The rows that lie within ``reach`` of the other block's ball."""
+        return np.flatnonzero(distances(self.rows, other.centre)[:, 0] <= other.radius + reach)
+
 
-    Rows come sorted by block, the block's own first.  Only these are held.
+def compare_blocks(pairs: Iterator[tuple[Block, Block]], least: float, reach: float) -> Iterator[pa.RecordBatch]:
+    """Counts the links within blocks and between two blocks, for each pair of them.
+
+    Pairs that follow each other with the same first block are counted together.
     """
-    block, own, nodes, copies, links, labels = None, None, None, None, None, None
+    own, links, labels = None, None, None
+
+    def found(nodes: np.ndarray, links: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(nodes), pa.array(links), pa.array(roots)], names=["node", "links", "root"])
 
-    def finished():
-        if links is not None and links.any():
+    def finished() -> Iterator[pa.RecordBatch]:
+        if own is not None and links.any():
             at = np.flatnonzero(links)
-            yield pa.record_batch([pa.array(nodes[at]), pa.array(links[at]),
-                                   pa.array(nodes[labels[at]])], names=["node", "links", "root"])
-
-    waiting: list[tuple] = []
-
-    def settle() -> None:
-        """Compares a block's own rows, once all have come."""
-        nonlocal own, nodes, copies, links, labels
-        own, nodes, copies = (np.concatenate(c) for c in zip(*waiting))
-        waiting.clear()
-        near = own @ own.T >= least
-        np.fill_diagonal(near, False)
-        links, labels = near @ copies, np.arange(len(own))
-        for row in np.flatnonzero(links):
-            join_labels(labels, row, np.flatnonzero(near[row]))
-
-    for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        sent = batch.column("sent").to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (sent[1:] != sent[:-1])) + 1
-        for begin, end in zip([0, *cuts], [*cuts, len(blocks)]):
-            part = batch.slice(begin, end - begin)
-            rows = (unit_rows(part.column("vector")), part.column("node").to_numpy(),
-                    part.column("copies").to_numpy())
-            if blocks[begin] != block:
-                if waiting:
-                    settle()
-                yield from finished()
-                block, links = blocks[begin], None
-            if not sent[begin]:
-                waiting.append(rows)
-                continue
-            if waiting:
-                settle()
-            if links is None:
-                continue
-            near = rows[0] @ own.T >= least
-            links += rows[2] @ near
-            theirs = near @ copies
-            at = np.flatnonzero(theirs)
-            for row in at:
-                others = np.flatnonzero(near[row])
-                join_labels(labels, others[0], others)
-            yield pa.record_batch([pa.array(rows[1][at]), pa.array(theirs[at]),
-                                   pa.array(nodes[near[at].argmax(1)] if len(at) else rows[1][at])],
-                                  names=["node", "links", "root"])
-    if waiting:
-        settle()
+            yield found(own.nodes[at], links[at], own.nodes[labels[at]])
+
+    for first, other in pairs:
+        if first is not own:
+            yield from finished()
+            own, links, labels = first, np.zeros(len(first.nodes), np.int64), np.arange(len(first.nodes))
+        if other.number == own.number:
+            near = own.rows @ own.rows.T >= least
+            np.fill_diagonal(near, False)
+            links += near @ own.copies
+            for row in np.flatnonzero(near.any(1)):
+                join_labels(labels, row, np.flatnonzero(near[row]))
+            continue
+        mine, theirs = own.near(other, reach), other.near(own, reach)
+        near = other.rows[theirs] @ own.rows[mine].T >= least
+        at = np.flatnonzero(near.any(1))
+        if not len(at):
+            continue
+        near, theirs = near[at], theirs[at]
+        links[mine] += other.copies[theirs] @ near
+        for row in near:
+            others = mine[row]
+            join_labels(labels, others[0], others)
+        yield found(other.nodes[theirs], near @ own.copies[mine], own.nodes[mine[near.argmax(1)]])
     yield from finished()
 
 
@@ -165,7 +166,7 @@ def near_links(classes: DataFrame, cosine: float) -> DataFrame:
     The driver gets at most ``PIVOTS`` pivots, ``PARTS`` more for each large cell, and one row
     of counts for each part.
     """
-    reach = math.sqrt(2 - 2 * cosine) + 1e-9
+    reach = math.sqrt(2 - 2 * cosine) + 1e-7
     wanted = min(PIVOTS, -(-classes.count() // BLOCK))
     drawn = F.xxhash64("node", F.lit(1))
     cells = Cells(unit_rows(classes.orderBy(drawn, "node").limit(wanted).select("vector").toArrow()
@@ -198,26 +199,51 @@ def near_links(classes: DataFrame, cosine: float) -> DataFrame:
         radius[part], blocks[part] = furthest, -(-n // BLOCK)
     first = np.cumsum(blocks) - blocks
 
-    @F.arrow_udf("array<struct<block: int, sent: boolean>>")
-    def places(vectors: pa.Array, nodes: pa.Array) -> pa.Array:
-        rows = unit_rows(vectors)
-        part = cells.parts(rows)[0]
-        near = cells.reached(rows, radius, reach)
-        near[np.arange(len(rows)), part] = True
-        home = first[part] + nodes.to_numpy() % blocks[part]
-        flat, ends = [], [0]
-        for row, block in zip(near, home):
-            to = [b for c in np.flatnonzero(row) for b in range(first[c], first[c] + blocks[c])
-                  if b > block]
-            flat += [(int(block), False), *((int(b), True) for b in to)]
-            ends.append(len(flat))
-        block, sent = zip(*flat)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-            [pa.array(block, pa.int32()), pa.array(sent, pa.bool_())], ["block", "sent"]))
-
-    sent = placed.select("node", "vector", "copies", F.inline(places.asNondeterministic()("vector", "node")))
-    return (sent.repartition(int(blocks.sum()), "block").sortWithinPartitions("block", "sent")
-            .mapInArrow(lambda batches: compare_blocks(batches, cosine), FOUND))
+    part_of = np.repeat(np.arange(cells.count), blocks)
+    kind = np.float32 if classes.schema["vector"].dataType.elementType == T.FloatType() else float
+
+    @F.arrow_udf("int")
+    def home(vectors: pa.Array, nodes: pa.Array) -> pa.Array:
+        part = cells.parts(unit_rows(vectors))[0]
+        return pa.array((first[part] + nodes.to_numpy() % blocks[part]).astype(np.int32))
+
+    def packed(rows: pa.Table) -> pa.Table:
+        """A block as one row, with the parts in which its vectors may have partners."""
+        vectors = rows.column("vector").combine_chunks()
+        part = int(part_of[rows.column("block")[0].as_py()])
+        reached = cells.reached(unit_rows(vectors), radius, reach).any(0)
+        reached[part] = True
+        whole = [rows.column(c).to_numpy().astype(np.int64).tobytes() for c in ("node", "copies")]
+        values = vectors.flatten().to_numpy(zero_copy_only=False).astype(kind).tobytes()
+        return pa.table([pa.array([rows.column("block")[0].as_py()], pa.int32()), pa.array([part], pa.int32()),
+                         pa.array([np.flatnonzero(reached)], pa.list_(pa.int32())),
+                         *(pa.array([w], pa.binary()) for w in (*whole, values))],
+                        names=["block", "part", "reached", "nodes", "copies", "vectors"])
+
+    # The join has a task for each pair of files, so about one for each block.
+    files = math.isqrt(int(blocks.sum())) + 1
+    stored = written(placed.select("node", "vector", "copies", home.asNondeterministic()("vector", "node").alias("block"))
+                     .repartition(files, "block").groupBy("block")
+                     .applyInArrow(packed, BLOCKS), "vector-blocks")
+    other = stored.select(*[F.col(c).alias(f"other_{c}") for c in stored.columns])
+    # Without the hint small tables would be broadcast, which leaves the comparing to few tasks.
+    pairs = (stored.join(other.hint("shuffle_replicate_nl"),
+                         (F.col("block") <= F.col("other_block")) & F.array_contains("reached", F.col("other_part"))
+                         & F.array_contains("other_reached", F.col("part")))
+             .drop("reached", "other_reached"))
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block]]:
+        own = None
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {c: batch.column(c)[at] for c in batch.schema.names}
+                row = {c: v.as_buffer() if pa.types.is_binary(v.type) else v.as_py() for c, v in row.items()}
+                if own is None or own.number != row["block"]:
+                    own = Block(row, kind, cells, radius)
+                yield own, Block({c.removeprefix("other_"): v for c, v in row.items() if c.startswith("other_")},
+                                 kind, cells, radius)
+
+    return pairs.mapInArrow(lambda batches: compare_blocks(unpacked(batches), cosine, reach), FOUND)
 
 
 def link_vectors(rows: DataFrame, cosine: float = 0.9) -> DataFrame:

@@ -128,3 +128,11 @@ def test_vectors_equal_all_pairs(spark, monkeypatch, block, pivots):
     assert [found[i].component_id for i in range(len(rows))] == groups(linked).tolist()
     assert all(found[1000 + i][1:] == (0, 1000 + i, True) for i in range(len(odd)))
     assert vectors.link_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_are_stored_once_however_many_they_are_compared_with(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 8)
+    rows = np.random.default_rng(7).normal(size=(200, 24)).tolist()
+    classes = spark.createDataFrame([(i, r, 1) for i, r in enumerate(rows)], "node long, vector array<double>, copies long")
+    plan = vectors.near_links(classes, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
