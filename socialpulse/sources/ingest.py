@@ -10,7 +10,7 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from socialpulse import params
@@ -50,14 +50,23 @@ def split_valid(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFr
     return valid, bad
 
 
+def by_event_date(rows: DataFrame) -> DataFrameWriter:
+    """A writer of typed ``rows`` split by event date.
+
+    The rows of a date are first brought together, in several parts if they are many.  So no task
+    sorts a whole file of the input by date, and each date has few files.
+    """
+    return (rows.withColumn("event_date", F.to_date("ts")).hint("rebalance", "event_date")
+            .write.partitionBy("event_date"))
+
+
 def write_typed(valid: DataFrame, bad: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed table partitioned by event date, and the quarantine table.
 
     Both must not exist yet: the job fails rather than replace earlier output.
     """
     typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
-    (valid.withColumn("event_date", F.to_date("ts"))
-     .write.partitionBy("event_date").parquet(typed_path))
+    by_event_date(valid).parquet(typed_path)
     bad.write.parquet(quarantine_path)
     return typed_path, quarantine_path
 

@@ -32,6 +32,21 @@ def test_ingest_keeps_valid_and_quarantines_rest(spark, odd, tmp_path, name, job
         p.startswith("event_date=") for p in os.listdir(tmp_path / "typed"))
 
 
+@pytest.mark.parametrize("name,job", [("feed_actions", ingest.ingest_feed_actions),
+                                      ("message_actions", ingest.ingest_message_actions)])
+def test_rows_of_a_date_from_several_files_are_stored_in_one(spark, sf0001, tmp_path, name, job):
+    # Every file has rows of every date.
+    (tables.read_raw(spark, sf0001, name).repartition(4)
+     .write.option("maxRecordsPerFile", 50).parquet(str(tmp_path / f"{name}.parquet")))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    days = list((tmp_path / "out" / "typed").glob("event_date=*"))
+    assert len(days) > 20 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
 def test_feed_checks_are_exact(spark):
     rows = spark.createDataFrame(
         [(1, 1, "view"), (1, 1, "like"), (1, 1, "View"), (1, 1, " like"), (1, 1, None),
