@@ -108,7 +108,7 @@ def store_feed(spark: SparkSession, data_dir: str, table: str, path: str | None
     Fails if there is such a table already.
     """
     valid, _ = split_valid(feed := tables.feed_actions(spark, data_dir), feed_checks(feed))
-    (valid.withColumn("event_date", F.to_date("ts")).write.partitionBy("event_date").format("parquet")
+    (by_event_date(valid).format("parquet")
      .option("path", path or job_folder(spark, "stored_feed")).saveAsTable(table))
 
 

@@ -43,6 +43,19 @@ def test_days_are_read_by_name_and_unreadable_other_days_do_not_matter(spark, sf
     assert ingest.stored_feed_days(spark, name).count() == expected
 
 
+def test_a_date_is_stored_in_one_file_however_many_files_it_came_in(spark, sf0001, tmp_path):
+    tables.read_raw(spark, sf0001, "feed_actions").repartition(8).write.parquet(str(tmp_path / "feed_actions.parquet"))
+    name = f"feed_test_{uuid.uuid4().hex[:8]}"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        ingest.store_feed(spark, str(tmp_path), name, str(tmp_path / "stored"))
+        spark.sql(f"DROP TABLE {name}")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    days = list((tmp_path / "stored").glob("event_date=*"))
+    assert len(days) > 20 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
 def test_an_empty_feed_is_ingested(spark, tmp_path):
     for name in ("feed_actions", "message_actions"):
         spark.createDataFrame([], tables.RAW_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
