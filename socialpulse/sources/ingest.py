@@ -152,8 +152,12 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_copies(df: DataFrame) -> DataFrame:
-    """One row per distinct row (nulls equal, text exact) with ``copies``, its multiplicity."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    """One row per distinct row (nulls equal, text exact) with ``copies``, its multiplicity.
+
+    Few rows have copies, so counting before the shuffle would only hold all rows of a task in
+    memory.  Equal rows are brought together first and counted there.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
 
 def dedupe_feed_actions(spark: SparkSession, data_dir: str) -> DataFrame:

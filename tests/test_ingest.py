@@ -47,6 +47,12 @@ def test_rows_of_a_date_from_several_files_are_stored_in_one(spark, sf0001, tmp_
     assert len(days) > 20 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
 
 
+def test_copies_are_counted_after_the_shuffle_only(spark, sf0001):
+    plan = ingest.dedupe_feed_actions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_feed_checks_are_exact(spark):
     rows = spark.createDataFrame(
         [(1, 1, "view"), (1, 1, "like"), (1, 1, "View"), (1, 1, " like"), (1, 1, None),
