@@ -13,6 +13,7 @@ the folders that ``unused_folders`` lists.  Read the tables with ``stored_events
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
@@ -26,6 +27,8 @@ from socialpulse.sources import tables
 
 #: The run that holds a day's rows now; the day is null for the rows set aside.
 REPLACED = "run string, event_date date"
+#: So many days are written at the same time.
+DAYS_AT_ONCE = 8
 #: The columns of each stored table that name users.
 NAMED_BY = {"feed_actions": ("user_id",), "message_actions": ("user_id", "receiver_id")}
 
@@ -91,9 +94,10 @@ def forget_in_table(spark: SparkSession, stored: str, table: str, users: Iterabl
     replaced = [day for day, _, removed in counts if removed]
     folder = run_folder(stored, "typed_kept")
     run = folder.rpartition("run=")[2]
-    if replaced:
-        (events.where(F.col("event_date").isin(replaced) & ~named)
-         .write.partitionBy("event_date").parquet(folder))
+    # Each day goes straight to its folder, a few days at a time: nothing to shuffle or to sort by date.
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as writers:
+        list(writers.map(lambda day: events.where((F.col("event_date") == F.lit(day)) & ~named).drop("event_date")
+                         .write.parquet(f"{folder}/event_date={day}"), replaced))
     if not aside.where(named).isEmpty():
         aside.where(~named).write.parquet(f"{stored}/quarantine_kept/run={run}")
         replaced.append(None)

@@ -95,3 +95,12 @@ def test_a_stopped_run_changes_nothing_and_unused_folders_hold_every_forgotten_r
             if str(f.parent.relative_to(stored)) not in unused and f.parent.name != "replaced"}
     for folder in used:
         assert spark.read.parquet(str(folder)).where("user_id = 1").isEmpty()
+
+
+def test_days_are_written_again_without_sorting_them(spark, tmp_path, sf0001):
+    stored = ingested(spark, sf0001, tmp_path)
+    forgetting.forget_users(spark, stored, USERS[:1]).collect()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executions.apply(i).physicalPlanDescription() for i in range(executions.size())]
+    written = [plan for plan in plans if f"{tmp_path}/feed/typed_kept/run=" in plan and "InsertIntoHadoopFs" in plan]
+    assert written and not any("Sort" in plan for plan in written)
