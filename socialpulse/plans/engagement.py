@@ -23,22 +23,32 @@ def _numbered(rows: DataFrame, keys: list[str], first: str, last: str, pause: fl
     return rows.withColumn("_fresh", fresh).withColumn("session", F.sum("_fresh").over(order)).drop("_fresh")
 
 
+def _together(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one partition, in as many partitions as shuffles are set to have.
+
+    A number that is given is kept, so small partitions aren't merged into a few that need much memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def sessions(feed: DataFrame, messages: DataFrame, pause: dt.timedelta = PAUSE) -> DataFrame:
     """One row per user and visit: first and last action, and the services it took in.
 
     Actions are first joined within each day and what is left, a few parts of visits a day,
-    across days, so a user with most of the rows is spread over the days.
+    across days, so a user with most of the rows is spread over the days.  Repeated actions are
+    dropped after the shuffle: few are repeated, and before it all rows of a task would be held.
     """
     apart = pause.total_seconds()
     actions = (feed.select("user_id", "ts", F.lit(True).alias("feed"))
                .unionByName(messages.select("user_id", "ts", F.lit(False).alias("feed")))
-               .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).distinct()
-               .select("user_id", F.to_date("ts").alias("day"), F.col("ts").alias("first"), F.col("ts").alias("last"),
+               .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withColumn("day", F.to_date("ts")))
+    actions = (_together(actions, "user_id", "day").distinct()
+               .select("user_id", "day", F.col("ts").alias("first"), F.col("ts").alias("last"),
                        "feed", (~F.col("feed")).alias("messenger")))
     used = [F.min("first").alias("first"), F.max("last").alias("last"), F.bool_or("feed").alias("feed"),
             F.bool_or("messenger").alias("messenger")]
     parts = _numbered(actions, ["user_id", "day"], "first", "last", apart).groupBy("user_id", "day", "session").agg(*used)
-    return (_numbered(parts.drop("session"), ["user_id"], "first", "last", apart)
+    return (_numbered(_together(parts.drop("session"), "user_id"), ["user_id"], "first", "last", apart)
             .groupBy("user_id", "session").agg(*used).drop("session"))
 
 

@@ -24,6 +24,13 @@ def test_sessions_match_sql_and_ignore_repeated_rows(spark, sf001):
     assert_same_rows(twice, found.toPandas())
 
 
+def test_no_task_holds_its_actions_before_they_are_shuffled(spark, sf001):
+    visits = engagement.sessions(tables.feed_actions(spark, sf001), tables.message_actions(spark, sf001))
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_a_session_goes_on_past_midnight_and_ends_with_a_whole_pause(spark):
     schema = "user_id long, ts timestamp_ntz"
     feed = spark.createDataFrame([(1, at(0)), (1, at(29.5)), (1, at(59.5)), (2, at(20))], schema)
