@@ -46,10 +46,11 @@ def newest_attempts(df: DataFrame) -> DataFrame:
     """Rows of the newest attempt of each batch, without the attempt column.
 
     The choice looks at the partition columns only, one row per (batch,
-    attempt) after a partial aggregate.
+    attempt) after a partial aggregate.  Its one row per batch is broadcast:
+    a shuffle by batch would send all rows of a batch to one task.
     """
     newest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return (df.join(newest, ["batch_id", "attempt"], "left_semi")
+    return (df.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi")
             .select(*[c for c in df.columns if c != "attempt"]))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from socialpulse.streaming import microbatch as mb
@@ -26,6 +27,19 @@ def test_replayed_batch_reads_its_newest_attempt(spark, tmp_path):
     assert len(os.listdir(tmp_path / "t" / "batch_id=1")) == 2
 
 
+def test_rows_of_one_batch_are_read_by_several_tasks(spark, tmp_path):
+    table = str(tmp_path / "t")
+    mb.write_batch(spark.range(40).select(F.lit("a").alias("k"), F.col("id").alias("v")).repartition(4), table, 0)
+    # Small tables would be broadcast anyway; a large one is not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = mb.read_batches(spark, table, ROWS).select(F.spark_partition_id().alias("task"), "v").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.v for r in tasks) == list(range(40))
+    assert len({r.task for r in tasks}) > 1
+
+
 def test_day_layout_reads_listed_days_and_newest_attempt(spark, tmp_path):
     table = str(tmp_path / "d")
     day_rows = T.StructType(list(ROWS.fields) + [T.StructField("day", T.DateType())])
